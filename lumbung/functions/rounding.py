@@ -77,3 +77,14 @@ def guarded_percent_sql(part: str, whole: str, digits: int = 2) -> str:
 
 def percent_half_up_sql(part: str, whole: str, digits: int = 2) -> str:
     return ratio_half_up_sql(f"100 * ({part})", whole, digits)
+
+
+def ratio_half_up_decimal(num: Column, den: Column, digits: int, num_scale: int = 0, precision: int = 38) -> Column:
+    """``ratio_half_up`` as an exact DECIMAL(precision, digits) instead of a double."""
+    n = (num * F.lit(10**num_scale)).cast(_INT) if num_scale else num.cast(_INT)
+    d = den.cast(_INT)
+    a = F.abs(n) * F.lit(2 * 10**digits) + d * F.lit(10**num_scale)
+    b = d * F.lit(2 * 10**num_scale)
+    q = _floor_div(a, F.when(b > 0, b))
+    signed = F.when(n < 0, -q).otherwise(q)
+    return (signed / F.lit(10**digits)).cast(f"decimal({precision},{digits})")
