@@ -45,15 +45,15 @@ def upsert(
     its surrogate key included.  Target rows missing from the source stay.
     Repeated source keys fail the merge; an empty source changes nothing.
     """
-    require_unique(source, key, f"upsert source for {sk_col}")
-    if source.isEmpty():
+    n_source = require_unique(source, key, f"upsert source for {sk_col}")
+    if n_source == 0:
         if target is None:
             raise ValueError(f"first load of {sk_col} needs source rows")
         return MergeResult(target, False, 0)
     extra = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
 
     if target is None:
-        keyed = assign_surrogate_keys(source, key, sk_col, 0, **extra)
+        keyed = assign_surrogate_keys(source, key, sk_col, 0, n_rows=n_source, **extra)
         return MergeResult(keyed.select(*columns), True, -1)
 
     src = source.select([F.col(c).alias(f"_src_{c}") for c in source.columns]).withColumn("_src_hit", F.lit(True))
@@ -118,7 +118,7 @@ def scd2_merge(
     ascending ``key`` order.  ``source`` carries every column of ``columns``
     except the key and validity columns.
     """
-    require_unique(source, key, f"type 2 source for {sk_col}")
+    n_source = require_unique(source, key, f"type 2 source for {sk_col}")
     extra = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
     validity = {
         "tgl_efektif": F.lit(as_of).cast("date"),
@@ -126,9 +126,9 @@ def scd2_merge(
         "is_current": F.lit(1),
     }
     if target is None:
-        if source.isEmpty():
+        if n_source == 0:
             raise ValueError(f"first load of {sk_col} needs source rows")
-        keyed = assign_surrogate_keys(source.withColumns(validity), key, sk_col, 0, **extra)
+        keyed = assign_surrogate_keys(source.withColumns(validity), key, sk_col, 0, n_rows=n_source, **extra)
         return MergeResult(keyed.select(*columns), True, -1)
 
     current = target.where(F.col("is_current") == 1)
@@ -139,5 +139,7 @@ def scd2_merge(
         return MergeResult(target, False, 0)
     changed_keys = classified.where(F.col("_change") == "changed").select(key)
     history = expire_versions(target, changed_keys, key, as_of)
-    keyed = assign_surrogate_keys(opening.withColumns(validity), key, sk_col, max_key(target, sk_col), **extra)
+    keyed = assign_surrogate_keys(
+        opening.withColumns(validity), key, sk_col, max_key(target, sk_col), n_rows=n_open, **extra
+    )
     return MergeResult(history.select(*columns).unionByName(keyed.select(*columns)), True, n_open)

@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 
 # Rows one window task may number on its own.
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
-# Reference dimensions up to this many rows are broadcast to the fact side.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+# A side is broadcast only when Spark's size estimate, inflated for columnar
+# compression, stays under this many bytes.
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+# Parquet pages can expand several-fold when decoded into rows.
+DECODED_SIZE_FACTOR = 8
 
 _lookup_ids = itertools.count(1)
 
@@ -45,9 +48,14 @@ def assign_surrogate_keys(
     start_after: int = 0,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     seed: int = 17,
+    n_rows: int | None = None,
 ) -> DataFrame:
-    """Add ``sk_col`` = start_after + rank of ``order_col`` (1..n); ``order_col`` must be unique."""
-    n_rows = rows.count()
+    """Add ``sk_col`` = start_after + rank of ``order_col`` (1..n); ``order_col`` must be unique.
+
+    ``n_rows`` may be passed when the caller already counted the rows.
+    """
+    if n_rows is None:
+        n_rows = rows.count()
     if n_rows <= rows_per_bucket:
         # Bounded by the check above: one task numbers at most rows_per_bucket rows.
         w = Window.orderBy(F.col(order_col).asc_nulls_last())
@@ -81,10 +89,26 @@ def max_key(dim: DataFrame | None, sk_col: str) -> int:
     return int(value) if value is not None else 0
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Spark's own size estimate of ``df``'s optimized plan (file sizes for scans), no job run."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return None
+
+
+def bounded_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only when its estimated decoded size is within ``max_bytes``.
+
+    The estimate comes from the optimized plan's statistics, the same numbers
+    Spark's own broadcast threshold uses, inflated by ``DECODED_SIZE_FACTOR``
+    for compression.  A side without a usable estimate is left to adaptive
+    execution, which converts a join to a broadcast only after measuring it.
+    """
+    size = estimated_bytes(df)
+    if size is not None and size * DECODED_SIZE_FACTOR <= max_bytes:
+        return F.broadcast(df)
+    return df
 
 
 def lookup(
@@ -144,8 +168,14 @@ def first_duplicate_key(df: DataFrame, key: str | list[str]):
     return tuple(row[0]) if row else None
 
 
-def require_unique(df: DataFrame, key: str | list[str], what: str) -> None:
-    """Fail the job when ``key`` repeats in ``df``, as a primary key would."""
-    dup = first_duplicate_key(df, key)
-    if dup is not None:
-        raise ValueError(f"{what}: key {key} repeats, e.g. {dup}")
+def require_unique(df: DataFrame, key: str | list[str], what: str) -> int:
+    """Fail the job when ``key`` repeats in ``df``, as a primary key would; returns the row count.
+
+    One aggregation job: rows per key value, then the total and the largest repeat.
+    """
+    keys = [key] if isinstance(key, str) else key
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    row = per_key.agg(F.sum("_n").alias("rows"), F.max("_n").alias("repeat")).first()
+    if row["repeat"] is not None and row["repeat"] > 1:
+        raise ValueError(f"{what}: key {key} repeats, e.g. {first_duplicate_key(df, key)}")
+    return int(row["rows"] or 0)

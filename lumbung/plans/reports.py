@@ -15,6 +15,12 @@ from pyspark.sql import functions as F
 
 from lumbung.functions.columns import WAGE_BAND_ORDER
 from lumbung.functions.rounding import double_half_up
+from lumbung.plans.kpi import (
+    KPI_ACCREDITATION_VS_GPA_SQL,
+    KPI_GPA_TREND_SQL,
+    KPI_ON_TIME_RATIO_SQL,
+    KPI_WAGE_VS_GPA_SQL,
+)
 
 # School accreditation grades in chart order; 'TT' means not accredited.
 ACCREDITATION_ORDER = ("A", "B", "C", "TT")
@@ -140,3 +146,65 @@ def report_gpa_matrix_pivot(kpi4: DataFrame) -> DataFrame:
     names = sorted(r[0] for r in kpi4.select("nama_prodi").distinct().where(F.col("nama_prodi").isNotNull()).collect())
     pivoted = kpi4.groupBy("akreditasi_sma").pivot("nama_prodi", names).agg(F.avg("rata_rata_ipk"))
     return complete_domain(pivoted, "akreditasi_sma", ACCREDITATION_ORDER)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+REPORT_ON_TIME_BY_PROGRAMME_SQL = f"""
+WITH k AS ({KPI_ON_TIME_RATIO_SQL})
+SELECT nama_prodi, avg(rasio_tepat_waktu_pct) AS rasio_tepat_waktu_pct FROM k GROUP BY 1 ORDER BY 2, 1
+"""
+
+REPORT_ON_TIME_BY_YEAR_SQL = f"""
+WITH k AS ({KPI_ON_TIME_RATIO_SQL})
+SELECT tahun_akademik, avg(rasio_tepat_waktu_pct) AS rasio_tepat_waktu_pct FROM k GROUP BY 1 ORDER BY 1
+"""
+
+REPORT_GPA_BY_YEAR_SQL = f"""
+WITH k AS ({KPI_GPA_TREND_SQL}),
+y AS (SELECT tahun_akademik, avg(rata_rata_ipk) AS rata_rata_ipk, min(ipk_min) AS ipk_min, max(ipk_max) AS ipk_max,
+             CAST(sum(jumlah_mahasiswa) AS BIGINT) AS jumlah_mahasiswa FROM k GROUP BY 1)
+SELECT *, avg(rata_rata_ipk) OVER () AS rata_rata_keseluruhan FROM y ORDER BY tahun_akademik
+"""
+
+REPORT_WAGE_GPA_FIT_SQL = f"""
+WITH k AS ({KPI_WAGE_VS_GPA_SQL}),
+s AS (SELECT count(*) AS n, covar_samp(ump_juta, rata_rata_ipk) AS c, stddev_samp(ump_juta) AS sx,
+             stddev_samp(rata_rata_ipk) AS sy, avg(ump_juta) AS mx, avg(rata_rata_ipk) AS my,
+             min(ump_juta) AS lo, max(ump_juta) AS hi FROM k),
+f AS (SELECT lo, hi, CASE WHEN n >= 2 AND sx > 0 AND sy > 0 THEN c / (sx * sy) END AS r,
+             CASE WHEN n >= 2 AND sx > 0 AND sy > 0 THEN c / (sx * sx) END AS b,
+             CASE WHEN n >= 2 AND sx > 0 AND sy > 0 THEN my - c / (sx * sx) * mx END AS a FROM s),
+t AS (SELECT f.*, CAST(i AS INTEGER) AS titik, lo + i * (hi - lo) / 99.0 AS x FROM f, range(100) r(i))
+SELECT titik, round(x, 6) AS ump_juta, round(a + b * x, 6) AS ipk_garis, round(r, 6) AS korelasi_r,
+       round(b, 6) AS slope, round(a, 6) AS intercept
+FROM t ORDER BY titik
+"""
+
+REPORT_GPA_BY_WAGE_BAND_SQL = f"""
+WITH k AS ({KPI_WAGE_VS_GPA_SQL}),
+b AS (SELECT kategori_ekonomi, avg(rata_rata_ipk) AS rata_rata_ipk, CAST(sum(jumlah_mahasiswa) AS BIGINT) AS jumlah_mahasiswa
+      FROM k GROUP BY 1),
+d AS (SELECT * FROM (VALUES (1, 'Tinggi'), (2, 'Menengah'), (3, 'Rendah')) v(urutan, kategori_ekonomi))
+SELECT CAST(d.urutan AS INTEGER) AS urutan, d.kategori_ekonomi, b.rata_rata_ipk, b.jumlah_mahasiswa
+FROM d LEFT JOIN b USING (kategori_ekonomi) ORDER BY urutan
+"""
+
+_ACCREDITATION_DOMAIN = "SELECT * FROM (VALUES (1, 'A'), (2, 'B'), (3, 'C'), (4, 'TT')) v(urutan, akreditasi_sma)"
+
+REPORT_GPA_BY_ACCREDITATION_SQL = f"""
+WITH k AS ({KPI_ACCREDITATION_VS_GPA_SQL}),
+a AS (SELECT akreditasi_sma, avg(rata_rata_ipk) AS rata_rata_ipk FROM k GROUP BY 1)
+SELECT CAST(d.urutan AS INTEGER) AS urutan, d.akreditasi_sma, a.rata_rata_ipk
+FROM ({_ACCREDITATION_DOMAIN}) d LEFT JOIN a USING (akreditasi_sma) ORDER BY urutan
+"""
+
+REPORT_GPA_MATRIX_SQL = f"""
+WITH k AS ({KPI_ACCREDITATION_VS_GPA_SQL}),
+names AS (SELECT DISTINCT nama_prodi FROM k),
+cells AS (SELECT akreditasi_sma, nama_prodi, avg(rata_rata_ipk) AS rata_rata_ipk FROM k GROUP BY 1, 2)
+SELECT CAST(d.urutan AS INTEGER) AS urutan, d.akreditasi_sma, n.nama_prodi, c.rata_rata_ipk
+FROM ({_ACCREDITATION_DOMAIN}) d CROSS JOIN names n
+LEFT JOIN cells c ON c.akreditasi_sma = d.akreditasi_sma AND c.nama_prodi IS NOT DISTINCT FROM n.nama_prodi
+ORDER BY urutan, n.nama_prodi
+"""
