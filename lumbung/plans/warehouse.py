@@ -278,13 +278,13 @@ def current_students(dim_mahasiswa: DataFrame) -> DataFrame:
     return dim_mahasiswa.where(F.col("is_current") == 1).select("id_mhs_sumber", "sk_mahasiswa")
 
 
-def _term_key(df: DataFrame, dim_waktu: DataFrame, found_col: str | None = None) -> DataFrame:
+def resolve_term_key(df: DataFrame, dim_waktu: DataFrame, found_col: str | None = None) -> DataFrame:
     return lookup_surrogate(
         df, bounded_broadcast(dim_waktu), "id_ta", "id_ta_sumber", "sk_waktu", default=MISSING_KEY, found_col=found_col
     )
 
 
-def _student_key(df: DataFrame, dim_mahasiswa: DataFrame, found_col: str | None = None) -> DataFrame:
+def resolve_student_key(df: DataFrame, dim_mahasiswa: DataFrame, found_col: str | None = None) -> DataFrame:
     return lookup_surrogate(
         df, current_students(dim_mahasiswa), "id_mhs", "id_mhs_sumber", "sk_mahasiswa",
         default=MISSING_KEY, found_col=found_col,
@@ -335,8 +335,8 @@ def fact_pendaftaran(
     students = mahasiswa.select("id_mhs", F.col("id_prodi").alias("_mhs_prodi"), "kode_provinsi_asal")
     rows = pendaftaran.join(students, "id_mhs", "inner")
     m = (lambda name: name) if track_misses else (lambda name: None)
-    rows = _term_key(rows, dims["dim_waktu"], m("_hit_sk_waktu"))
-    rows = _student_key(rows, dims["dim_mahasiswa"], m("_hit_sk_mahasiswa"))
+    rows = resolve_term_key(rows, dims["dim_waktu"], m("_hit_sk_waktu"))
+    rows = resolve_student_key(rows, dims["dim_mahasiswa"], m("_hit_sk_mahasiswa"))
     rows = lookup_surrogate(
         rows, bounded_broadcast(dims["dim_prodi"]), "_mhs_prodi", "id_prodi_sumber", "sk_prodi",
         default=MISSING_KEY, found_col=m("_hit_sk_prodi"),
@@ -364,8 +364,8 @@ def _enrolment_keys(rows: DataFrame, mata_kuliah: DataFrame, dims: Mapping[str,
     """Term, student, course, lecturer and course-programme keys plus course credits for enrolment rows."""
     m = (lambda name: name) if track else (lambda name: None)
     credits, course_keys = course_attributes(mata_kuliah, dims["dim_mata_kuliah"])
-    rows = _term_key(rows, dims["dim_waktu"], m("_hit_sk_waktu"))
-    rows = _student_key(rows, dims["dim_mahasiswa"], m("_hit_sk_mahasiswa"))
+    rows = resolve_term_key(rows, dims["dim_waktu"], m("_hit_sk_waktu"))
+    rows = resolve_student_key(rows, dims["dim_mahasiswa"], m("_hit_sk_mahasiswa"))
     rows = lookup(
         rows, course_keys, F.col("id_mk"), "id_mk_sumber", {"sk_mk": "sk_mk", "sk_prodi": "sk_prodi"},
         {"sk_mk": MISSING_KEY, "sk_prodi": MISSING_KEY}, found_col=m("_hit_sk_mk"),

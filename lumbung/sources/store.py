@@ -134,3 +134,8 @@ class TableStore:
         path = f"{self.root}/{name}/{child}"
         df.write.mode("errorifexists").parquet(path)
         return path
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _hadoop_fs(spark, path)
+    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
