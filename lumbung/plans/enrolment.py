@@ -285,3 +285,119 @@ WITH c AS (SELECT id_mk, count(*) AS n, sum(count(*)) OVER () AS total FROM krs
 SELECT id_mk, CAST(n AS BIGINT) AS perkiraan_jumlah, {percent_half_up_sql('n', 'total')} AS perkiraan_persen
 FROM c WHERE n >= 0.02 * total
 """
+
+
+# ---------------------------------------------------------------- co-enrolment clusters
+
+COENROLMENT_MIN_STUDENTS = 30
+
+
+def coenrolment_counts(krs: DataFrame) -> DataFrame:
+    """(mk_a, mk_b, jumlah) with mk_a < mk_b: distinct (student, term) pairs enrolled in both courses.
+
+    Rows are de-duplicated to (term, student, course) and hash-partitioned by
+    (term, student), so each student-term lies in one task.  Inside a task the
+    course pairs of each student-term are counted into one table per task with
+    numpy, and only those per-task totals (at most one row per course pair) are
+    shuffled and summed; no row per student and course pair is ever produced.
+    """
+    import numpy as np
+    import pandas as pd
+
+    rows = (
+        not_cancelled(krs).select("id_ta", "id_mhs", "id_mk").distinct()
+        .repartition("id_ta", "id_mhs").sortWithinPartitions("id_ta", "id_mhs")
+    )
+
+    def count_pairs(batches):
+        # Student-terms arrive sorted and contiguous; the last one of a batch may continue in
+        # the next batch, so it is carried over.  Memory: one batch plus one count per pair.
+        totals: dict[tuple[int, int], int] = {}
+        carry = pd.DataFrame({"id_ta": [], "id_mhs": [], "id_mk": []})
+
+        def add(part: pd.DataFrame) -> None:
+            if len(part) < 2:
+                return
+            keys = part[["id_ta", "id_mhs"]].to_numpy()
+            courses = part["id_mk"].to_numpy()
+            starts = np.flatnonzero(np.r_[True, np.any(keys[1:] != keys[:-1], axis=1)])
+            ends = np.r_[starts[1:], len(courses)]
+            local, idx = np.unique(courses, return_inverse=True)
+            counts = np.zeros((len(local), len(local)), dtype=np.int64)
+            for s, e in zip(starts, ends):
+                if e - s > 1:
+                    members = np.sort(idx[s:e])
+                    a, b = np.triu_indices(e - s, 1)
+                    np.add.at(counts, (members[a], members[b]), 1)
+            for i, j in zip(*np.nonzero(counts)):
+                key = (int(local[i]), int(local[j]))
+                totals[key] = totals.get(key, 0) + int(counts[i, j])
+
+        for batch in batches:
+            if batch.empty:
+                continue
+            batch = pd.concat([carry, batch], ignore_index=True)
+            last = (batch["id_ta"] == batch["id_ta"].iloc[-1]) & (batch["id_mhs"] == batch["id_mhs"].iloc[-1])
+            carry = batch[last]
+            add(batch[~last])
+        add(carry)
+        if totals:
+            pairs = np.array(list(totals.keys()), dtype=np.int64)
+            yield pd.DataFrame({"mk_a": pairs[:, 0], "mk_b": pairs[:, 1], "jumlah": list(totals.values())})
+
+    partial = rows.mapInPandas(count_pairs, "mk_a long, mk_b long, jumlah long")
+    return partial.groupBy("mk_a", "mk_b").agg(F.sum("jumlah").cast("bigint").alias("jumlah"))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+    """(node, komponen): the smallest node id reachable from each node, by min-label propagation.
+
+    Each round every node takes the smallest label among itself and its
+    neighbours; the labels are checkpointed each round so the plan does not
+    grow, and the loop ends when a round changes nothing.
+    """
+    from lumbung.sources.store import shared_dir
+
+    spark = nodes.sparkSession
+    shared_dir(spark)
+    both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
+        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
+    ).distinct().checkpoint()
+    labels = nodes.select(F.col("node"), F.col("node").alias("komponen")).distinct().checkpoint()
+    for _ in range(max_rounds):
+        offers = both.join(labels.withColumnRenamed("node", "dst"), "dst").select(
+            F.col("src").alias("node"), "komponen"
+        )
+        updated = labels.unionByName(offers).groupBy("node").agg(F.min("komponen").alias("komponen")).checkpoint()
+        changed = updated.join(labels.withColumnRenamed("komponen", "_old"), "node").where(
+            F.col("komponen") < F.col("_old")
+        ).limit(1).count()
+        labels = updated
+        if changed == 0:
+            break
+    return labels
+
+
+def course_coenrolment_components(krs: DataFrame, k: int = COENROLMENT_MIN_STUDENTS) -> DataFrame:
+    """Courses grouped into clusters linked by at least ``k`` shared students in the same term."""
+    links = coenrolment_counts(krs).where(F.col("jumlah") >= k).select(F.col("mk_a").alias("a"), F.col("mk_b").alias("b"))
+    nodes = not_cancelled(krs).select(F.col("id_mk").alias("node")).distinct()
+    labels = connected_components(nodes, links)
+    size = F.count(F.lit(1)).over(Window.partitionBy("komponen"))
+    return labels.select(F.col("node").alias("id_mk"), "komponen", size.cast("bigint").alias("ukuran"))
+
+
+def course_coenrolment_components_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return course_coenrolment_components(SourceTables(spark, source_dir)["krs"])
+
+
+COURSE_COENROLMENT_COMPONENTS_SQL = f"""
+WITH RECURSIVE r AS (SELECT DISTINCT id_ta, id_mhs, id_mk FROM krs WHERE {_clean('status_krs')} <> 'dibatalkan'),
+pairs AS (SELECT a.id_mk AS x, b.id_mk AS y FROM r a JOIN r b ON a.id_ta = b.id_ta AND a.id_mhs = b.id_mhs
+          WHERE a.id_mk < b.id_mk GROUP BY 1, 2 HAVING count(*) >= 30),
+e AS (SELECT x, y FROM pairs UNION SELECT y, x FROM pairs),
+nodes AS (SELECT DISTINCT id_mk FROM r),
+reach(s, d) AS (SELECT id_mk, id_mk FROM nodes UNION SELECT reach.s, e.y FROM reach JOIN e ON e.x = reach.d),
+comp AS (SELECT s AS id_mk, min(d) AS komponen FROM reach GROUP BY s)
+SELECT id_mk, komponen, CAST(count(*) OVER (PARTITION BY komponen) AS BIGINT) AS ukuran FROM comp
+"""
