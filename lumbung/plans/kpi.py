@@ -309,3 +309,27 @@ SELECT CAST(row_number() OVER (ORDER BY rasio_tepat_waktu_pct DESC, total_mahasi
                                jenjang, tahun_akademik) AS INTEGER) AS peringkat, *
 FROM k ORDER BY peringkat LIMIT 10
 """
+
+RUN_KPI_EXPORTS_SQL = f"""
+WITH {_WH}
+SELECT nama, jenis, CAST(n AS BIGINT) AS jumlah_baris FROM (VALUES
+  ('dim_waktu', 'tabel', (SELECT count(*) FROM dim_waktu)),
+  ('dim_prodi', 'tabel', (SELECT count(*) FROM dim_prodi)),
+  ('dim_demografi_ekonomi', 'tabel', (SELECT count(*) FROM dim_demografi_ekonomi)),
+  ('dim_mahasiswa', 'tabel', (SELECT count(*) FROM dim_mahasiswa)),
+  ('dim_dosen', 'tabel', (SELECT count(*) FROM dim_dosen)),
+  ('dim_mata_kuliah', 'tabel', (SELECT count(*) FROM dim_mata_kuliah)),
+  ('fact_pendaftaran', 'tabel', (SELECT count(*) FROM fact_pendaftaran)),
+  ('fact_krs', 'tabel', (SELECT count(*) FROM fact_krs)),
+  ('fact_kelulusan', 'tabel', (SELECT count(*) FROM fact_kelulusan)),
+  ('kpi1_rasio_kelulusan', 'kpi', (SELECT count(*) FROM (SELECT DISTINCT p.nama_prodi, p.jenjang, w.tahun_akademik
+      FROM fact_kelulusan f JOIN dim_prodi p USING (sk_prodi) JOIN dim_waktu w USING (sk_waktu) WHERE f.lulus_flag = 1))),
+  ('kpi2_tren_ipk', 'kpi', (SELECT count(*) FROM (SELECT DISTINCT w.tahun_akademik, w.label_semester, w.periode_label
+      FROM fact_kelulusan f JOIN dim_waktu w USING (sk_waktu) WHERE f.ipk_kumulatif IS NOT NULL))),
+  ('kpi3_korelasi_ump_ipk', 'kpi', (SELECT count(*) FROM (SELECT DISTINCT d.nama_provinsi, d.kategori_ekonomi, d.ump_terbaru
+      FROM fact_kelulusan f JOIN dim_demografi_ekonomi d USING (sk_demografi) WHERE f.ipk_kumulatif IS NOT NULL))),
+  ('kpi4_korelasi_akreditasi_ipk', 'kpi', (SELECT count(*) FROM (SELECT DISTINCT m.akreditasi_sma_asal, p.nama_prodi
+      FROM fact_kelulusan f JOIN dim_mahasiswa m ON m.sk_mahasiswa = f.sk_mahasiswa AND m.is_current = 1
+      JOIN dim_prodi p ON p.sk_prodi = f.sk_prodi WHERE f.ipk_kumulatif IS NOT NULL)))
+) v(nama, jenis, n)
+"""

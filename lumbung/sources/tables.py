@@ -84,3 +84,11 @@ def stage_source_extracts_job(spark: SparkSession, source_dir: str) -> DataFrame
     store = TableStore(spark, work_dir(spark, "staging", source_dir))
     stage_source_extracts(sources, store)
     return store.read("staging_nilai_mahasiswa")
+
+
+# The staged grade table: the source rows with the letter's blank padding removed.
+STAGE_SOURCE_EXTRACTS_SQL = """
+SELECT id_nilai, id_krs, nilai_angka, rtrim(nilai_huruf, ' ') AS nilai_huruf, bobot_nilai, ip_semester,
+       ipk_kumulatif, tgl_input
+FROM nilai_mahasiswa
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from lumbung.plans import jobs, quality, reports
+from lumbung.plans import jobs, kpi, quality, reports
 from tests.compare import assert_same
 
 CASES = [
@@ -24,3 +24,25 @@ CASES = [
 @pytest.mark.parametrize("job,sql,places", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf_small, job, sql, places):
     assert_same(job(spark, sf_small), sf_small, sql, places=places)
+
+
+def test_kpi_exports_files_and_counts(spark, sf_small, scratch):
+    import csv
+    import glob
+    import os
+
+    from lumbung.plans import jobs as J
+    from lumbung.sources.tables import STAGE_SOURCE_EXTRACTS_SQL, stage_source_extracts_job
+
+    assert_same(J.run_kpi_exports_job(spark, sf_small), sf_small, kpi.RUN_KPI_EXPORTS_SQL)
+    out = os.path.join(scratch, "exports")
+    kpi.run_kpi_exports(spark, J.first_warehouse(spark, sf_small), out)
+    kpi1 = [p for p in glob.glob(os.path.join(out, "kpi1_rasio_kelulusan", "*.csv"))]
+    assert len(kpi1) == 1
+    with open(kpi1[0], encoding="utf-8") as f:
+        rows = list(csv.reader(f))
+    assert rows[0] == ["nama_prodi", "jenjang", "tahun_akademik", "total_mahasiswa_lulus", "lulus_tepat_waktu",
+                       "rasio_tepat_waktu_pct"]
+    keys = [(int(r[2]), -float(r[5]), r[0], r[1]) for r in rows[1:]]
+    assert keys == sorted(keys)
+    assert_same(stage_source_extracts_job(spark, sf_small), sf_small, STAGE_SOURCE_EXTRACTS_SQL)
