@@ -52,8 +52,12 @@ def kpi_on_time_ratio(wh: Mapping[str, DataFrame]) -> DataFrame:
     ).orderBy(*_kpi1_order())
 
 
-def approx_kpi_on_time_ratio(wh: Mapping[str, DataFrame], rsd: float = 0.01) -> DataFrame:
-    """KPI 1 with HyperLogLog++ distinct counts: one aggregation, no per-student shuffle."""
+def approx_kpi_on_time_ratio(wh: Mapping[str, DataFrame], rsd: float = 0.02) -> DataFrame:
+    """KPI 1 with HyperLogLog++ distinct counts: one aggregation, no per-student shuffle.
+
+    A relative standard deviation of 2% keeps 5% error at 2.5 standard
+    deviations; small counts fall in the sketch's exact linear-counting range.
+    """
     keys = ["nama_prodi", "jenjang", "tahun_akademik"]
     rows = _passed_by_programme_year(wh)
     counts = rows.groupBy(*keys).agg(

@@ -532,7 +532,7 @@ def build_warehouse(
         if result.changed:
             store.publish(name, result.table, tag=tag)
 
-    steps = [
+    first_wave = [
         ("dim_waktu", lambda: load_dim_waktu(previous("dim_waktu"), sources["tahun_akademik"])),
         ("dim_prodi", lambda: load_dim_prodi(previous("dim_prodi"), sources["program_studi"], sources["fakultas"])),
         (
@@ -541,6 +541,8 @@ def build_warehouse(
                 previous("dim_demografi_ekonomi"), sources["provinsi"], sources["ump_provinsi"], as_of
             ),
         ),
+    ]
+    second_wave = [
         (
             "dim_mahasiswa",
             lambda: load_dim_mahasiswa(
@@ -553,10 +555,21 @@ def build_warehouse(
             lambda: load_dim_mata_kuliah(previous("dim_mata_kuliah"), sources["mata_kuliah"], wh["dim_prodi"]),
         ),
     ]
-    for name, step in steps:
+
+    def load_dimension(name, step):
         if not done(name):
             publish_dim(name, step())
 
+    def load_fact(name, source, build):
+        if done(name):
+            return
+        # Empty input keeps the previous table rather than truncating it.
+        if source.isEmpty():
+            if not store.exists(name):
+                store.publish(name, spark.createDataFrame([], WAREHOUSE_SCHEMAS[name]), tag=tag)
+            return
+        store.publish(name, build(), tag=tag)
+
     facts = [
         ("fact_pendaftaran", sources["pendaftaran"], lambda: fact_pendaftaran(sources["pendaftaran"], sources["mahasiswa"], wh, run_ts)),
         ("fact_krs", sources["krs"], lambda: fact_krs(sources["krs"], sources["mata_kuliah"], wh, run_ts)),
@@ -568,19 +581,25 @@ def build_warehouse(
             ),
         ),
     ]
-    for name, source, build in facts:
-        if done(name):
-            continue
-        # Empty input keeps the previous table rather than truncating it.
-        if source.isEmpty():
-            if not store.exists(name):
-                store.publish(name, spark.createDataFrame([], WAREHOUSE_SCHEMAS[name]), tag=tag)
-            continue
-        store.publish(name, build(), tag=tag)
+    # Loads within a wave are independent, so they are submitted together and
+    # Spark runs their jobs side by side; each wave waits for the previous one.
+    _run_together([lambda n=n, f=f: load_dimension(n, f) for n, f in first_wave])
+    _run_together([lambda n=n, f=f: load_dimension(n, f) for n, f in second_wave])
+    _run_together([lambda n=n, s=s, b=b: load_fact(n, s, b) for n, s, b in facts])
 
     return warehouse_row_counts(spark, wh)
 
 
+def _run_together(tasks) -> None:
+    """Run independent loads from driver threads; re-raise the first failure after all finish."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+    for future in futures:
+        future.result()
+
+
 def warehouse_row_counts(spark: SparkSession, wh: Mapping[str, DataFrame]) -> DataFrame:
     """(table_name, row_count) of every warehouse table, as one Spark aggregation per table."""
     parts = [

@@ -31,3 +31,26 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf_small, job, sql):
     assert_same(job(spark, sf_small), sf_small, sql)
+
+
+@pytest.mark.parametrize("scale", ["sf_small", "sf_mid"])
+def test_approx_kpi_within_tolerance(spark, request, scale):
+    sf = request.getfixturevalue(scale)
+    wh = jobs.first_warehouse(spark, sf)
+    exact = {(r[0], r[1], r[2]): r for r in kpi.kpi_on_time_ratio(wh).collect()}
+    approx = {(r[0], r[1], r[2]): r for r in kpi.approx_kpi_on_time_ratio(wh).collect()}
+    assert set(exact) == set(approx)
+
+    def close(est, true):
+        return abs(est - true) <= (2 if true < 40 else 0.05 * true)
+
+    good = 0
+    for key, e in exact.items():
+        a = approx[key]
+        assert 0 <= a["lulus_tepat_waktu"] <= a["total_mahasiswa_lulus"]
+        ok = close(a["total_mahasiswa_lulus"], e["total_mahasiswa_lulus"]) and close(
+            a["lulus_tepat_waktu"], e["lulus_tepat_waktu"])
+        pct = abs(a["rasio_tepat_waktu_pct"] - e["rasio_tepat_waktu_pct"])
+        ok = ok and (pct <= 5 or pct <= 0.1 * e["rasio_tepat_waktu_pct"])
+        good += ok
+    assert good >= 0.95 * len(exact)
