@@ -23,13 +23,20 @@ def pinned_run_ts(as_of: dt.date) -> dt.datetime:
     return dt.datetime.combine(as_of, dt.time())
 
 
-def first_warehouse(spark: SparkSession, source_dir: str, as_of: dt.date = W.DEFAULT_AS_OF) -> W.Warehouse:
-    """The warehouse of a first build from ``source_dir`` at ``as_of``, built once and reused."""
+def first_warehouse(
+    spark: SparkSession, source_dir: str, as_of: dt.date = W.DEFAULT_AS_OF, tables=None
+) -> W.Warehouse:
+    """The warehouse of a first build from ``source_dir`` at ``as_of``, built once and reused.
+
+    With ``tables`` only those tables (and what they depend on) are loaded, so
+    a job never fails on a source it does not read.
+    """
     root = f"{work_dir(spark, 'warehouse', source_dir)}/{as_of.isoformat()}"
     store = TableStore(spark, root)
     tag = W.run_tag(as_of, source_fingerprint(spark, source_dir))
-    if not all(store.latest_tag(name) == tag for name in W.WAREHOUSE_TABLES):
-        W.build_warehouse(spark, SourceTables(spark, source_dir), store, as_of, pinned_run_ts(as_of), tag)
+    needed = W.with_dependencies(tables if tables is not None else W.WAREHOUSE_TABLES)
+    if not all(store.latest_tag(name) == tag for name in needed):
+        W.build_warehouse(spark, SourceTables(spark, source_dir), store, as_of, pinned_run_ts(as_of), tag, needed)
     return W.Warehouse(store)
 
 
@@ -42,39 +49,39 @@ def build_warehouse_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_dim_waktu_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return first_warehouse(spark, source_dir)["dim_waktu"]
+    return first_warehouse(spark, source_dir, tables=["dim_waktu"])["dim_waktu"]
 
 
 def load_dim_prodi_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return first_warehouse(spark, source_dir)["dim_prodi"]
+    return first_warehouse(spark, source_dir, tables=["dim_prodi"])["dim_prodi"]
 
 
 def load_dim_demografi_ekonomi_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return first_warehouse(spark, source_dir)["dim_demografi_ekonomi"]
+    return first_warehouse(spark, source_dir, tables=["dim_demografi_ekonomi"])["dim_demografi_ekonomi"]
 
 
 def load_dim_dosen_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return first_warehouse(spark, source_dir)["dim_dosen"]
+    return first_warehouse(spark, source_dir, tables=["dim_dosen"])["dim_dosen"]
 
 
 def load_dim_mata_kuliah_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return first_warehouse(spark, source_dir)["dim_mata_kuliah"]
+    return first_warehouse(spark, source_dir, tables=["dim_mata_kuliah"])["dim_mata_kuliah"]
 
 
 def load_dim_mahasiswa_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return first_warehouse(spark, source_dir)["dim_mahasiswa"]
+    return first_warehouse(spark, source_dir, tables=["dim_mahasiswa"])["dim_mahasiswa"]
 
 
 def load_fact_pendaftaran_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return first_warehouse(spark, source_dir)["fact_pendaftaran"]
+    return first_warehouse(spark, source_dir, tables=["fact_pendaftaran"])["fact_pendaftaran"]
 
 
 def load_fact_krs_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return first_warehouse(spark, source_dir)["fact_krs"]
+    return first_warehouse(spark, source_dir, tables=["fact_krs"])["fact_krs"]
 
 
 def load_fact_kelulusan_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return first_warehouse(spark, source_dir)["fact_kelulusan"]
+    return first_warehouse(spark, source_dir, tables=["fact_kelulusan"])["fact_kelulusan"]
 
 
 # ------------------------------------------------------------ KPIs and reports

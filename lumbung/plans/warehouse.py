@@ -502,6 +502,31 @@ class Warehouse(Mapping):
         return len(WAREHOUSE_TABLES)
 
 
+# Tables each warehouse table needs published before it can be loaded.
+DEPENDS_ON = {
+    "dim_waktu": [],
+    "dim_prodi": [],
+    "dim_demografi_ekonomi": [],
+    "dim_mahasiswa": ["dim_prodi"],
+    "dim_dosen": ["dim_prodi"],
+    "dim_mata_kuliah": ["dim_prodi"],
+    "fact_pendaftaran": ["dim_waktu", "dim_mahasiswa", "dim_prodi", "dim_demografi_ekonomi"],
+    "fact_krs": ["dim_waktu", "dim_mahasiswa", "dim_mata_kuliah", "dim_dosen"],
+    "fact_kelulusan": list(DIMENSIONS),
+}
+
+
+def with_dependencies(tables) -> set[str]:
+    """The given tables and everything they need, transitively."""
+    wanted, todo = set(), list(tables)
+    while todo:
+        name = todo.pop()
+        if name not in wanted:
+            wanted.add(name)
+            todo.extend(DEPENDS_ON[name])
+    return wanted
+
+
 def build_warehouse(
     spark: SparkSession,
     sources: Mapping[str, DataFrame],
@@ -509,6 +534,7 @@ def build_warehouse(
     as_of: dt.date = DEFAULT_AS_OF,
     run_ts: dt.datetime | None = None,
     tag: str | None = None,
+    tables=None,
 ) -> DataFrame:
     """Load the six dimensions, then the three facts, publishing each table atomically.
 
@@ -516,7 +542,8 @@ def build_warehouse(
     ``tag``, a table whose newest version already carries that tag was
     published by this same run before a stop, and is not loaded again; every
     step is also idempotent on its own, so a plain rerun changes nothing.
-    Errors are raised, never swallowed.  Returns (table_name, row_count).
+    Errors are raised, never swallowed.  With ``tables``, only those tables and
+    the tables they depend on are loaded.  Returns (table_name, row_count).
     """
     run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
     tag = tag or run_tag(as_of, run_ts.isoformat())
@@ -583,9 +610,12 @@ def build_warehouse(
     ]
     # Loads within a wave are independent, so they are submitted together and
     # Spark runs their jobs side by side; each wave waits for the previous one.
-    _run_together([lambda n=n, f=f: load_dimension(n, f) for n, f in first_wave])
-    _run_together([lambda n=n, f=f: load_dimension(n, f) for n, f in second_wave])
-    _run_together([lambda n=n, s=s, b=b: load_fact(n, s, b) for n, s, b in facts])
+    wanted = with_dependencies(tables if tables is not None else WAREHOUSE_TABLES)
+    _run_together([lambda n=n, f=f: load_dimension(n, f) for n, f in first_wave if n in wanted])
+    _run_together([lambda n=n, f=f: load_dimension(n, f) for n, f in second_wave if n in wanted])
+    _run_together([lambda n=n, s=s, b=b: load_fact(n, s, b) for n, s, b in facts if n in wanted])
+    if tables is not None:
+        return warehouse_row_counts(spark, wh, sorted(wanted, key=WAREHOUSE_TABLES.index))
 
     return warehouse_row_counts(spark, wh)
 
@@ -594,17 +624,19 @@ def _run_together(tasks) -> None:
     """Run independent loads from driver threads; re-raise the first failure after all finish."""
     from concurrent.futures import ThreadPoolExecutor
 
+    if not tasks:
+        return
     with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
         futures = [pool.submit(t) for t in tasks]
     for future in futures:
         future.result()
 
 
-def warehouse_row_counts(spark: SparkSession, wh: Mapping[str, DataFrame]) -> DataFrame:
-    """(table_name, row_count) of every warehouse table, as one Spark aggregation per table."""
+def warehouse_row_counts(spark: SparkSession, wh: Mapping[str, DataFrame], names=None) -> DataFrame:
+    """(table_name, row_count) of the warehouse tables, as one Spark aggregation per table."""
     parts = [
         wh[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-        for name in DIMENSIONS + FACTS
+        for name in (names or DIMENSIONS + FACTS)
     ]
     out = parts[0]
     for p in parts[1:]:
