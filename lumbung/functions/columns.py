@@ -190,3 +190,30 @@ def audit_date(as_of) -> Column:
 
 def audit_timestamp(ts) -> Column:
     return F.lit(ts).cast("timestamp_ntz")
+
+
+def student_number(entry_year: ColumnOrName, programme: ColumnOrName, seq: ColumnOrName) -> Column:
+    """'A' + two-digit entry year + two-digit programme + four-digit sequence ('A2013' + '0042').
+
+    ``format_string`` pads without truncating, so a sequence above 9999 keeps all its digits.
+    """
+    return F.format_string("A%02d%02d%04d", F.pmod(_col(entry_year), F.lit(100)), _col(programme), _col(seq))
+
+
+def course_code(prefix: ColumnOrName, seq: ColumnOrName) -> Column:
+    """First three characters of the prefix, upper-cased, then a three-digit number ('ILK007')."""
+    return F.concat(F.upper(F.substring(_col(prefix), 1, 3)), F.format_string("%03d", _col(seq)))
+
+
+LECTURER_NUMBER_BASE = 1_000_000_000
+
+
+def lecturer_number(seq: ColumnOrName) -> Column:
+    """Lecturer number: 10^9 + the lecturer's sequence number, as text."""
+    return (F.lit(LECTURER_NUMBER_BASE) + _col(seq).cast("bigint")).cast("string")
+
+
+def format_metric(value: ColumnOrName, digits: int, suffix: str = "") -> Column:
+    """Fixed-decimal report label: the value rounded half-up to ``digits`` places, plus ``suffix``."""
+    fixed = F.round(_col(value).cast("decimal(38,10)"), digits).cast(f"decimal(38,{digits})").cast("string")
+    return F.concat(fixed, F.lit(suffix)) if suffix else fixed

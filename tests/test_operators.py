@@ -290,3 +290,16 @@ def test_empty_fact_input_keeps_old_table(spark, sf_small, scratch):
     W.build_warehouse(spark, src, store, AS_OF, dt.datetime(2026, 1, 1), tag="two")
     assert store.read("fact_krs").count() == before
     assert set(WAREHOUSE_SCHEMAS["fact_krs"].fieldNames()) == set(store.read("fact_krs").columns)
+
+
+def test_code_formats_and_metric_labels(spark):
+    df = spark.createDataFrame([(2020, 7, 42, "ilmu", 7, 29.605), (2019, 13, 12345, "TS", 12, 3.0)],
+                               "y int, p int, s int, pre string, mk int, v double")
+    rows = df.select(
+        C.student_number("y", "p", "s").alias("nim"), C.course_code("pre", "mk").alias("kode"),
+        C.lecturer_number("s").alias("nidn"), C.format_metric("v", 2, "%").alias("label"),
+    ).collect()
+    assert [r["nim"] for r in rows] == ["A20070042", "A191312345"]
+    assert [r["kode"] for r in rows] == ["ILM007", "TS012"]
+    assert rows[0]["nidn"] == "1000000042"
+    assert [r["label"] for r in rows] == ["29.61%", "3.00%"]
