@@ -478,3 +478,83 @@ s AS (SELECT m.id_prodi, r.id_nilai, r.id_mhs, r.nilai_angka,
 o AS (SELECT *, CAST(row_number() OVER (PARTITION BY id_prodi ORDER BY h, id_nilai) AS INTEGER) AS urutan FROM s)
 SELECT id_prodi, urutan, id_nilai, id_mhs, nilai_angka FROM o WHERE urutan <= 50
 """
+
+
+# ---------------------------------------------------------------- added analyses
+
+
+def course_pass_rate_by_lecturer_rank(src: Mapping[str, DataFrame]) -> DataFrame:
+    """Per lecturer academic rank and term: graded rows, passed rows and the pass percent.
+
+    Grades of lecturers missing from the lecturer table, or without a rank, form
+    the NULL rank group.  Lecturers are few next to grades, so their ranks join
+    through a size-checked broadcast.
+    """
+    rows = grade_rows(src["nilai_mahasiswa"], src["krs"], ("id_dosen", "id_ta"))
+    ranks = bounded_broadcast(src["dosen"].select("id_dosen", "jabatan_akademik"))
+    rows = lookup(rows, ranks, F.col("id_dosen"), "id_dosen", {"jabatan_akademik": "jabatan_akademik"})
+    passed = C.pass_flag("bobot_nilai")
+    agg = rows.groupBy("jabatan_akademik", "id_ta").agg(
+        F.count(F.lit(1)).alias("jumlah_nilai"), F.sum(passed).alias("jumlah_lulus")
+    )
+    return agg.select(
+        "jabatan_akademik", "id_ta", F.col("jumlah_nilai").cast("bigint"), F.col("jumlah_lulus").cast("bigint"),
+        percent_half_up(F.col("jumlah_lulus"), F.col("jumlah_nilai")).alias("persen_lulus"),
+    )
+
+
+def late_enrolment_outcomes(src: Mapping[str, DataFrame]) -> DataFrame:
+    """Grade outcomes by enrolment timing: 'awal' (before the term's enrolment month),
+    'tepat' (inside it), 'terlambat' (after it) or 'lain' (no enrolment month, e.g. short terms).
+    Per timing: graded rows, pass percent and mean grade points (NULL points as 0), 3 places."""
+    rows = grade_rows(src["nilai_mahasiswa"], src["krs"], ("id_ta", "tanggal_krs"))
+    terms = bounded_broadcast(src["tahun_akademik"].select("id_ta", "tahun_mulai", "semester"))
+    rows = lookup(rows, terms, F.col("id_ta"), "id_ta", {"_y": "tahun_mulai", "_s": "semester"})
+    start = C.enrolment_window_start("_y", "_s")
+    timing = (
+        F.when(start.isNull(), F.lit("lain"))
+        .when(F.col("tanggal_krs") < start, F.lit("awal"))
+        .when(F.col("tanggal_krs") > F.last_day(start), F.lit("terlambat"))
+        .otherwise(F.lit("tepat"))
+    )
+    points = F.coalesce(F.col("bobot_nilai"), F.lit(0).cast("decimal(3,1)"))
+    agg = rows.withColumn("waktu_krs", timing).groupBy("waktu_krs").agg(
+        F.count(F.lit(1)).alias("jumlah_nilai"), F.sum(C.pass_flag("bobot_nilai")).alias("_lulus"),
+        F.sum(points).alias("_points"),
+    )
+    return agg.select(
+        "waktu_krs", F.col("jumlah_nilai").cast("bigint"),
+        percent_half_up(F.col("_lulus"), F.col("jumlah_nilai")).alias("persen_lulus"),
+        mean_half_up(F.col("_points"), F.col("jumlah_nilai"), 3, scale=1).alias("rata_rata_bobot"),
+    )
+
+
+def course_pass_rate_by_lecturer_rank_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return course_pass_rate_by_lecturer_rank(SourceTables(spark, source_dir))
+
+
+def late_enrolment_outcomes_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return late_enrolment_outcomes(SourceTables(spark, source_dir))
+
+
+COURSE_PASS_RATE_BY_LECTURER_RANK_SQL = f"""
+WITH {_GRADE_ROWS}
+SELECT d.jabatan_akademik, r.id_ta, CAST(count(*) AS BIGINT) AS jumlah_nilai,
+       CAST(count(*) FILTER (WHERE r.points >= 1.0) AS BIGINT) AS jumlah_lulus,
+       {percent_half_up_sql('count(*) FILTER (WHERE r.points >= 1.0)', 'count(*)')} AS persen_lulus
+FROM rows r LEFT JOIN dosen d ON d.id_dosen = r.id_dosen
+GROUP BY d.jabatan_akademik, r.id_ta
+"""
+
+LATE_ENROLMENT_OUTCOMES_SQL = f"""
+WITH {_GRADE_ROWS},
+w AS (SELECT r.*, CASE t.semester WHEN 1 THEN make_date(t.tahun_mulai, 8, 1)
+                                  WHEN 2 THEN make_date(t.tahun_mulai, 2, 1) END AS awal
+      FROM rows r LEFT JOIN tahun_akademik t ON t.id_ta = r.id_ta),
+c AS (SELECT *, CASE WHEN awal IS NULL THEN 'lain' WHEN tanggal_krs < awal THEN 'awal'
+                     WHEN tanggal_krs > last_day(awal) THEN 'terlambat' ELSE 'tepat' END AS waktu_krs FROM w)
+SELECT waktu_krs, CAST(count(*) AS BIGINT) AS jumlah_nilai,
+       {percent_half_up_sql('count(*) FILTER (WHERE points >= 1.0)', 'count(*)')} AS persen_lulus,
+       {ratio_half_up_sql('sum(points)', 'count(*)', 3, 1)} AS rata_rata_bobot
+FROM c GROUP BY waktu_krs
+"""

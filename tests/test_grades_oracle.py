@@ -20,6 +20,8 @@ CASES = [
     (G.lecturer_grade_distribution_job, G.LECTURER_GRADE_DISTRIBUTION_SQL),
     (G.grade_distribution_pivot_job, G.GRADE_DISTRIBUTION_PIVOT_SQL),
     (G.sample_grades_per_programme_job, G.SAMPLE_GRADES_PER_PROGRAMME_SQL),
+    (G.course_pass_rate_by_lecturer_rank_job, G.COURSE_PASS_RATE_BY_LECTURER_RANK_SQL),
+    (G.late_enrolment_outcomes_job, G.LATE_ENROLMENT_OUTCOMES_SQL),
 ]
 
 
