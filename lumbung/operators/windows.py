@@ -32,17 +32,19 @@ def running_sums(
 
     Computed as sums within each (partition, bucket) piece plus the totals of
     all earlier buckets of the partition, so window tasks see one bucket of one
-    partition at a time.  ``bucket_col`` must be non-null.
+    partition at a time.  Piece totals are a partial (map-side combined)
+    aggregate, and only that small table is shuffled by partition for the
+    prefix sum.  ``bucket_col`` must be non-null.
     """
     piece = list(partition_cols) + [bucket_col]
     within = Window.partitionBy(*piece).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    rows = df.withColumns({f"_in_{v}": F.sum(v).over(within) for v in value_cols})
     totals = df.groupBy(*piece).agg(*[F.sum(v).alias(f"_tot_{v}") for v in value_cols])
     earlier = Window.partitionBy(*partition_cols).orderBy(bucket_col).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *piece, *[F.coalesce(F.sum(f"_tot_{v}").over(earlier), F.lit(0)).alias(f"_off_{v}") for v in value_cols]
     )
-    with_within = df.withColumns({f"_in_{v}": F.sum(v).over(within) for v in value_cols})
-    joined = with_within.join(offsets, piece, "left")
+    joined = rows.join(offsets, piece, "left")
     return joined.withColumns(
         {f"{prefix}{v}": F.col(f"_in_{v}") + F.col(f"_off_{v}") for v in value_cols}
     ).drop(*[f"_in_{v}" for v in value_cols], *[f"_off_{v}" for v in value_cols])

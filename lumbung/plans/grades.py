@@ -72,9 +72,11 @@ def running_gpa_recompute(src: Mapping[str, DataFrame]) -> DataFrame:
     rows = with_term_key(with_credits_and_points(grade_rows(src["nilai_mahasiswa"], src["krs"]), src["mata_kuliah"]),
                          src["tahun_akademik"])
     order = [F.col("id_krs"), F.col("id_nilai")]
-    in_term = Window.partitionBy("id_mhs", "id_ta").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumns({"_term_pc": F.sum("_pc").over(in_term), "_term_c": F.sum("_credits").over(in_term)})
     rows = running_sums(rows, ["id_mhs"], "_term", order, ["_pc", "_credits"])
+    # Partitioned by a superset of the running-sum pieces (student, term position), so the
+    # rows are already clustered for it and no further shuffle is needed.
+    in_term = Window.partitionBy("id_mhs", "_term", "id_ta").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumns({"_term_pc": F.sum("_pc").over(in_term), "_term_c": F.sum("_credits").over(in_term)})
     return rows.select(
         "id_nilai",
         "id_krs",
