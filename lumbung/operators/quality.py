@@ -43,57 +43,62 @@ def _repeated_or_null(df: DataFrame, column: str) -> DataFrame:
     return counts.agg(F.coalesce(F.sum(F.when(bad, F.col("_n"))), F.lit(0)).alias("pelanggaran"))
 
 
-def _not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per column: (kolom, pelanggaran) from a single pass over the table."""
-    agg = df.agg(*[F.sum(F.col(c).isNull().cast("int")).alias(c) for c in columns])
-    pairs = ", ".join(f"'{c}', `{c}`" for c in columns)
-    return agg.selectExpr(f"stack({len(columns)}, {pairs}) as (kolom, pelanggaran)").select(
-        "kolom", F.coalesce(F.col("pelanggaran"), F.lit(0)).alias("pelanggaran")
+def _row_checks(df: DataFrame, not_null: Sequence[str], foreign: Sequence[Rule], tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Not-null and foreign-key violations of one table in a single pass: (aturan, kolom, pelanggaran).
+
+    Each referenced key set is de-duplicated, so the left joins never multiply
+    rows; Spark broadcasts the small ones and shuffles the rest.
+    """
+    rows = df
+    counts = [F.sum(F.col(c).isNull().cast("int")).alias(f"nn_{i}") for i, c in enumerate(not_null)]
+    for i, rule in enumerate(foreign):
+        keys = tables[rule.ref_table].select(F.col(rule.ref_column).cast("string").alias(f"_fk{i}")).distinct()
+        keys = keys.withColumn(f"_fk{i}_hit", F.lit(True))
+        rows = rows.join(keys, F.col(rule.column).cast("string") == keys[f"_fk{i}"], "left")
+        dangling = F.col(rule.column).isNotNull() & F.col(f"_fk{i}_hit").isNull()
+        counts.append(F.sum(dangling.cast("int")).alias(f"fk_{i}"))
+    agg = rows.agg(*counts)
+    labels = [("not_null", c, None, f"nn_{i}") for i, c in enumerate(not_null)]
+    labels += [("foreign_key", r.column, r.reference, f"fk_{i}") for i, r in enumerate(foreign)]
+    pairs = ", ".join(
+        f"'{kind}', '{col}', {('NULL' if ref is None else repr(ref))}, `{name}`" for kind, col, ref, name in labels
     )
-
-
-def _dangling(df: DataFrame, column: str, ref: DataFrame, ref_column: str) -> DataFrame:
-    """Non-null values with no equal value in the referenced column (compared as text)."""
-    keys = ref.select(F.col(ref_column).cast("string").alias("_ref")).distinct()
-    values = df.select(F.col(column).cast("string").alias("_v")).where(F.col("_v").isNotNull())
-    missing = values.join(keys, values["_v"] == keys["_ref"], "left_anti")
-    return missing.agg(F.count(F.lit(1)).alias("pelanggaran"))
+    return agg.selectExpr(f"stack({len(labels)}, {pairs}) as (aturan, kolom, referensi, pelanggaran)")
 
 
 def check_constraints(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
-    """Violating rows per rule, zero included: (table_name, aturan, kolom, referensi, pelanggaran)."""
+    """Violating rows per rule, zero included: (table_name, aturan, kolom, referensi, pelanggaran).
+
+    Per table, one pass counts every not-null and foreign-key violation, and one
+    aggregation per key or unique column counts repeated or missing values.
+    """
     parts = []
-    not_null: dict[str, list[str]] = {}
+    order = []
     for rule in rules:
-        if rule.kind == "not_null":
-            not_null.setdefault(rule.table, []).append(rule.column)
-            continue
-        df = tables[rule.table]
-        if rule.kind in ("primary_key", "unique"):
-            count = _repeated_or_null(df, rule.column)
-        elif rule.kind == "foreign_key":
-            count = _dangling(df, rule.column, tables[rule.ref_table], rule.ref_column)
-        else:
-            raise ValueError(f"unknown rule kind {rule.kind}")
-        parts.append(
-            count.select(
-                F.lit(rule.table).alias("table_name"),
-                F.lit(rule.kind).alias("aturan"),
-                F.lit(rule.column).alias("kolom"),
-                F.lit(rule.reference).cast("string").alias("referensi"),
-                "pelanggaran",
-            )
-        )
-    for table, columns in not_null.items():
-        parts.append(
-            _not_null(tables[table], columns).select(
-                F.lit(table).alias("table_name"),
-                F.lit("not_null").alias("aturan"),
-                "kolom",
-                F.lit(None).cast("string").alias("referensi"),
-                "pelanggaran",
+        if rule.table not in order:
+            order.append(rule.table)
+    for table in order:
+        df = tables[table]
+        mine = [r for r in rules if r.table == table]
+        for rule in mine:
+            if rule.kind in ("primary_key", "unique"):
+                parts.append(
+                    _repeated_or_null(df, rule.column).select(
+                        F.lit(table).alias("table_name"), F.lit(rule.kind).alias("aturan"), F.lit(rule.column).alias("kolom"),
+                        F.lit(None).cast("string").alias("referensi"), "pelanggaran",
+                    )
+                )
+            elif rule.kind not in ("not_null", "foreign_key"):
+                raise ValueError(f"unknown rule kind {rule.kind}")
+        not_null = [r.column for r in mine if r.kind == "not_null"]
+        foreign = [r for r in mine if r.kind == "foreign_key"]
+        if not_null or foreign:
+            parts.append(
+                _row_checks(df, not_null, foreign, tables).select(
+                    F.lit(table).alias("table_name"), "aturan", "kolom", F.col("referensi").cast("string"),
+                    F.coalesce(F.col("pelanggaran"), F.lit(0)).alias("pelanggaran"),
+                )
             )
-        )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
