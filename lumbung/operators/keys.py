@@ -120,10 +120,10 @@ def lookup(
     defaults: dict[str, object] | None = None,
     found_col: str | None = None,
 ) -> DataFrame:
-    """Left join of a key-unique reference: adds ``values`` (output name -> ref column).
+    """Left join of a key-unique lookup table: adds ``values`` (output name -> ref column).
 
     Misses, NULL keys included, take ``defaults`` (absent means NULL).  Because
-    the reference side is unique on its key, no row is ever multiplied.  With
+    the lookup side is unique on its key, no row is ever multiplied.  With
     ``found_col`` a 0/1 column records whether the key matched.
     """
     defaults = defaults or {}
