@@ -92,3 +92,59 @@ def reload_warehouse(
             spark, sources, store, as_of, dt.datetime.combine(as_of, dt.time()), tag=f"load{position + 1}-{as_of}"
         )
     return warehouse_reload_summary(spark, W.Warehouse(store))
+
+
+def dimension_changes(
+    before: DataFrame | None, after: DataFrame, sk_col: str, key: str, compare_cols: Sequence[str]
+) -> DataFrame:
+    """One row describing how a dimension changed between two versions.
+
+    baris_baru: rows (surrogate keys) that did not exist before; kunci_baru:
+    natural keys seen for the first time; baris_berubah: existing rows whose
+    compared columns changed (for type 2 tables this is the versions closed);
+    baris_tetap: existing rows left as they were.
+    """
+    now = after.select(sk_col, key, *compare_cols)
+    if before is None:
+        return now.agg(
+            F.count(F.lit(1)).cast("bigint").alias("baris_baru"),
+            F.count_distinct(key).cast("bigint").alias("kunci_baru"),
+            F.lit(0).cast("bigint").alias("baris_berubah"),
+            F.lit(0).cast("bigint").alias("baris_tetap"),
+        )
+    old = before.select(
+        F.col(sk_col).alias("_old_sk"), *[F.col(c).alias(f"_old_{c}") for c in compare_cols]
+    ).withColumn("_old_hit", F.lit(True))
+    old_keys = before.select(F.col(key).alias("_old_key")).distinct().withColumn("_key_seen", F.lit(True))
+    joined = now.join(old, now[sk_col] == old["_old_sk"], "left").join(old_keys, F.col(key) == F.col("_old_key"), "left")
+    changed = None
+    for c in compare_cols:
+        d = ~F.col(c).eqNullSafe(F.col(f"_old_{c}"))
+        changed = d if changed is None else (changed | d)
+    is_new = F.col("_old_hit").isNull()
+    return joined.agg(
+        F.sum(is_new.cast("int")).cast("bigint").alias("baris_baru"),
+        F.count_distinct(F.when(is_new & F.col("_key_seen").isNull(), F.col(key))).cast("bigint").alias("kunci_baru"),
+        F.sum((~is_new & changed).cast("int")).cast("bigint").alias("baris_berubah"),
+        F.sum((~is_new & ~changed).cast("int")).cast("bigint").alias("baris_tetap"),
+    )
+
+
+def dimension_change_log(spark: SparkSession, store: TableStore) -> DataFrame:
+    """Per dimension: what its latest load changed compared with the version before it."""
+    parts = []
+    for name, (sk_col, key) in DIMENSION_KEYS.items():
+        versions = store.versions(name)
+        if not versions:
+            continue
+        schema = WAREHOUSE_SCHEMAS[name]
+        after = store.read_version(versions[-1][2], schema)
+        before = store.read_version(versions[-2][2], schema) if len(versions) > 1 else None
+        compare = [c for c in schema.fieldNames() if c not in (sk_col, key)]
+        parts.append(dimension_changes(before, after, sk_col, key, compare).select(
+            F.lit(name).alias("table_name"), "baris_baru", "kunci_baru", "baris_berubah", "baris_tetap"
+        ))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -102,6 +102,21 @@ class TableStore:
                 found.append((int(m.group(1)), m.group(2), child))
         return sorted(found)
 
+    def versions(self, name: str) -> list[tuple[int, str | None, str]]:
+        """(number, tag, path) of every complete version of ``name``, oldest first."""
+        out = []
+        for number, tag, child in self._versions(name):
+            path = f"{self.root}/{name}/{child}"
+            if path_exists(self.spark, f"{path}/_SUCCESS"):
+                out.append((number, tag, path))
+        return out
+
+    def read_version(self, path: str, schema=None) -> DataFrame:
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(path)
+
     def latest(self, name: str) -> tuple[str, str | None] | None:
         """(path, tag) of the newest complete version of ``name``, or None."""
         for number, tag, child in reversed(self._versions(name)):
