@@ -60,8 +60,9 @@ def _gpa(pc_sum, credit_sum):
     return ratio_half_up_decimal(pc_sum, F.greatest(credit_sum, F.lit(1)), 2, num_scale=1, precision=4)
 
 
-def running_gpa_recompute(src: Mapping[str, DataFrame]) -> DataFrame:
-    """Each grade row's running term GPA and running cumulative GPA.
+def running_gpa_rows(src: Mapping[str, DataFrame]) -> DataFrame:
+    """Grade rows with their running term GPA (ip_hitung) and cumulative GPA (ipk_hitung),
+    next to every stored grade column.
 
     Rows of a student are ordered by term (start year, semester; unknown terms
     last), then id_krs.  The term GPA resets each term; the cumulative one
@@ -77,28 +78,30 @@ def running_gpa_recompute(src: Mapping[str, DataFrame]) -> DataFrame:
     # rows are already clustered for it and no further shuffle is needed.
     in_term = Window.partitionBy("id_mhs", "_term", "id_ta").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumns({"_term_pc": F.sum("_pc").over(in_term), "_term_c": F.sum("_credits").over(in_term)})
-    return rows.select(
-        "id_nilai",
-        "id_krs",
-        "id_mhs",
-        "id_ta",
-        _gpa(F.col("_term_pc"), F.col("_term_c")).alias("ip_hitung"),
-        _gpa(F.col("_run__pc"), F.col("_run__credits")).alias("ipk_hitung"),
-    )
+    return rows.withColumns({
+        "ip_hitung": _gpa(F.col("_term_pc"), F.col("_term_c")),
+        "ipk_hitung": _gpa(F.col("_run__pc"), F.col("_run__credits")),
+    })
+
+
+def running_gpa_recompute(src: Mapping[str, DataFrame]) -> DataFrame:
+    """Each grade row's running term GPA and running cumulative GPA."""
+    return running_gpa_rows(src).select("id_nilai", "id_krs", "id_mhs", "id_ta", "ip_hitung", "ipk_hitung")
 
 
 def stored_gpa_mismatch_report(src: Mapping[str, DataFrame]) -> DataFrame:
-    """Grade rows whose stored term or cumulative GPA is missing or differs from the recomputed one."""
-    recomputed = running_gpa_recompute(src)
-    stored = distinct_grades(src["nilai_mahasiswa"]).select("id_nilai", "ip_semester", "ipk_kumulatif")
-    joined = recomputed.join(stored, "id_nilai")
+    """Grade rows whose stored term or cumulative GPA is missing or differs from the recomputed one.
+
+    The stored values travel with the recomputed rows, so no second pass over the grades is needed.
+    """
+    rows = running_gpa_rows(src)
     bad = (
         F.col("ip_semester").isNull()
         | (F.col("ip_semester") != F.col("ip_hitung"))
         | F.col("ipk_kumulatif").isNull()
         | (F.col("ipk_kumulatif") != F.col("ipk_hitung"))
     )
-    return joined.where(bad).select("id_nilai", "id_mhs", "ip_semester", "ip_hitung", "ipk_kumulatif", "ipk_hitung")
+    return rows.where(bad).select("id_nilai", "id_mhs", "ip_semester", "ip_hitung", "ipk_kumulatif", "ipk_hitung")
 
 
 def student_term_gpa_summary(src: Mapping[str, DataFrame]) -> DataFrame:
