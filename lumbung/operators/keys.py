@@ -54,30 +54,52 @@ def assign_surrogate_keys(
 
     ``n_rows`` may be passed when the caller already counted the rows.
     """
+    ranked = rank_within(rows, [], order_col, "_sk_rank", rows_per_bucket, seed, n_rows)
+    return ranked.withColumn(sk_col, (F.lit(start_after) + F.col("_sk_rank")).cast("bigint")).drop("_sk_rank")
+
+
+def rank_within(
+    rows: DataFrame,
+    group_cols: list[str],
+    order_col: str,
+    rank_col: str,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    seed: int = 17,
+    n_rows: int | None = None,
+) -> DataFrame:
+    """Dense 1-based rank of ``order_col`` (unique within a group) inside each group.
+
+    Small inputs are ranked by one window.  Larger ones are cut into
+    order-preserving buckets at sampled boundaries of ``order_col``; each
+    (group, bucket) piece is numbered by its own task and offset by the sizes
+    of the group's earlier buckets, so even a group holding most of the rows
+    is spread over many tasks.
+    """
     if n_rows is None:
         n_rows = rows.count()
+    key = F.col(order_col)
     if n_rows <= rows_per_bucket:
-        # Bounded by the check above: one task numbers at most rows_per_bucket rows.
-        w = Window.orderBy(F.col(order_col).asc_nulls_last())
-        return rows.withColumn(sk_col, (F.lit(start_after) + F.row_number().over(w)).cast("bigint"))
+        # Bounded by the check above: one task ranks at most rows_per_bucket rows.
+        w = Window.partitionBy(*group_cols).orderBy(key.asc_nulls_last())
+        return rows.withColumn(rank_col, F.row_number().over(w).cast("bigint"))
 
     n_buckets = math.ceil(n_rows / rows_per_bucket)
     cuts = _bucket_boundaries(rows, order_col, n_rows, n_buckets, seed)
-    key = F.col(order_col)
     bucket = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda b: b <= key)) if cuts else F.lit(0)
     bucket = F.when(key.isNull(), F.lit(len(cuts) + 1)).otherwise(bucket)
-    with_bucket = rows.withColumn("_sk_bucket", bucket)
-    sizes = with_bucket.groupBy("_sk_bucket").agg(F.count(F.lit(1)).alias("_sk_n"))
-    before = Window.orderBy("_sk_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        "_sk_bucket", F.coalesce(F.sum("_sk_n").over(before), F.lit(0)).alias("_sk_offset")
-    )
-    # At most len(cuts) + 2 rows: a proven bound for the broadcast.
-    within = Window.partitionBy("_sk_bucket").orderBy(key.asc_nulls_last())
+    with_bucket = rows.withColumn("_rk_bucket", bucket)
+    piece = [*group_cols, "_rk_bucket"]
+    sizes = with_bucket.groupBy(*piece).agg(F.count(F.lit(1)).alias("_rk_n"))
+    before = Window.partitionBy(*group_cols).orderBy("_rk_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*piece, F.coalesce(F.sum("_rk_n").over(before), F.lit(0)).alias("_rk_offset"))
+    if not group_cols:
+        # At most len(cuts) + 2 rows: a proven bound for the broadcast.
+        offsets = F.broadcast(offsets)
+    within = Window.partitionBy(*piece).orderBy(key.asc_nulls_last())
     return (
-        with_bucket.join(F.broadcast(offsets), "_sk_bucket")
-        .withColumn(sk_col, (F.lit(start_after) + F.col("_sk_offset") + F.row_number().over(within)).cast("bigint"))
-        .drop("_sk_bucket", "_sk_offset")
+        with_bucket.join(offsets, piece)
+        .withColumn(rank_col, (F.col("_rk_offset") + F.row_number().over(within)).cast("bigint"))
+        .drop("_rk_bucket", "_rk_offset")
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lumbung.functions import columns as C
 from lumbung.functions.hashing import md5_draw
 from lumbung.functions.rounding import percent_half_up, percent_half_up_sql
-from lumbung.operators.keys import assign_surrogate_keys, bounded_broadcast, lookup
+from lumbung.operators.keys import assign_surrogate_keys, bounded_broadcast, lookup, rank_within
 from lumbung.plans.warehouse import DEFAULT_CREDITS
 from lumbung.sources.tables import SourceTables
 
@@ -46,19 +46,18 @@ def assign_lecturer_from_programme(
     Pool: lecturers of the course's programme, or all lecturers when the course
     is unknown or its programme has none.  The pool is sorted by id and the
     member at position (MD5 draw of 'seed:id_krs') mod (pool size) is taken.
-    Positions are dense ranks: per programme from a window (one programme's
-    lecturers per task), over all lecturers from the bucketed key assignment.
+    Positions are dense ranks from the bucketed ranking, so even a programme
+    with most of the lecturers is ranked by many tasks.
     """
     lecturers = dosen.select("id_dosen", "id_prodi")
     broken = krs.join(lecturers.select("id_dosen"), "id_dosen", "left_anti")
     broken = lookup(broken, bounded_broadcast(mata_kuliah.select("id_mk", "id_prodi")), F.col("id_mk"), "id_mk",
                     {"_prodi": "id_prodi"})
 
-    by_prodi = Window.partitionBy("id_prodi").orderBy("id_dosen")
-    prodi_pool = lecturers.select(
+    prodi_pool = rank_within(lecturers, ["id_prodi"], "id_dosen", "_rank").select(
         F.lit(0).alias("_pool"),
         F.col("id_prodi").alias("_pool_id"),
-        (F.row_number().over(by_prodi) - 1).alias("_pos"),
+        (F.col("_rank") - 1).alias("_pos"),
         "id_dosen",
     )
     prodi_sizes = lecturers.groupBy("id_prodi").agg(F.count(F.lit(1)).alias("_k"))

@@ -303,3 +303,15 @@ def test_code_formats_and_metric_labels(spark):
     assert [r["kode"] for r in rows] == ["ILM007", "TS012"]
     assert rows[0]["nidn"] == "1000000042"
     assert [r["label"] for r in rows] == ["29.61%", "3.00%"]
+
+
+def test_rank_within_groups_matches_window(spark):
+    from lumbung.operators.keys import rank_within
+
+    df = spark.range(0, 4000).select(
+        F.when(F.col("id") < 3000, F.lit(1)).otherwise(F.col("id") % 4).alias("g"),  # one hot group
+        (F.col("id") * 7919 % 100003).alias("k"),
+    ).repartition(5)
+    got = {(r.g, r.k): r.r for r in rank_within(df, ["g"], "k", "r", rows_per_bucket=250).collect()}
+    plain = df.withColumn("r", F.row_number().over(Window.partitionBy("g").orderBy("k")))
+    assert got == {(r.g, r.k): r.r for r in plain.collect()}
