@@ -154,3 +154,15 @@ class TableStore:
 def is_directory(spark: SparkSession, path: str) -> bool:
     fs, jpath = _hadoop_fs(spark, path)
     return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
+
+
+def append_rows(df: DataFrame, path: str) -> bool:
+    """Bulk-append ``df`` to a Parquet folder; an empty frame writes nothing.  Returns whether rows were written.
+
+    Spark's committer moves the new files into place when the job commits, so
+    readers never see a half-written append.
+    """
+    if df.isEmpty():
+        return False
+    df.write.mode("append").parquet(path)
+    return True

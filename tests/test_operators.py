@@ -315,3 +315,13 @@ def test_rank_within_groups_matches_window(spark):
     got = {(r.g, r.k): r.r for r in rank_within(df, ["g"], "k", "r", rows_per_bucket=250).collect()}
     plain = df.withColumn("r", F.row_number().over(Window.partitionBy("g").orderBy("k")))
     assert got == {(r.g, r.k): r.r for r in plain.collect()}
+
+
+def test_parquet_append_skips_empty_input(spark, scratch):
+    from lumbung.sources.store import append_rows
+
+    target = os.path.join(scratch, "appended")
+    assert not append_rows(spark.createDataFrame([], "a int"), target)
+    assert append_rows(spark.createDataFrame([(1,)], "a int"), target)
+    assert append_rows(spark.createDataFrame([(2,)], "a int"), target)
+    assert sorted(values(spark.read.parquet(target), "a")) == [1, 2]
