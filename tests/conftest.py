@@ -42,3 +42,9 @@ def sf_mid() -> str:
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="lumbung-test-")
+
+
+@pytest.fixture(scope="session")
+def sf_odd() -> str:
+    """A small copy of the tables with NULLs, repeated rows and repeated keys."""
+    return os.path.join(data_root(), "odd")
