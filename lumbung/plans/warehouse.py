@@ -37,6 +37,11 @@ WAGE_SOURCE_LABEL = "BPS Indonesia"
 LATEST_WAGE_YEAR = 2026
 
 
+# Facts are laid out by term so that term filters, and dynamic pruning through
+# the term dimension, skip whole folders.
+FACT_PARTITION_COLUMNS = ["sk_waktu"]
+
+
 def _cols(name: str) -> list[str]:
     return WAREHOUSE_SCHEMAS[name].fieldNames()
 
@@ -493,7 +498,8 @@ class Warehouse(Mapping):
         df = self.store.read(name, WAREHOUSE_SCHEMAS[name])
         if df is None:
             raise KeyError(f"{name} has not been published")
-        return df
+        # Partition columns come back last; restore the declared column order.
+        return df.select(*WAREHOUSE_SCHEMAS[name].fieldNames())
 
     def __iter__(self):
         return iter(WAREHOUSE_TABLES)
@@ -595,7 +601,7 @@ def build_warehouse(
             if not store.exists(name):
                 store.publish(name, spark.createDataFrame([], WAREHOUSE_SCHEMAS[name]), tag=tag)
             return
-        store.publish(name, build(), tag=tag)
+        store.publish(name, build(), tag=tag, partition_by=FACT_PARTITION_COLUMNS)
 
     facts = [
         ("fact_pendaftaran", sources["pendaftaran"], lambda: fact_pendaftaran(sources["pendaftaran"], sources["mahasiswa"], wh, run_ts)),

@@ -141,13 +141,19 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(found[0])
 
-    def publish(self, name: str, df: DataFrame, tag: str | None = None) -> str:
-        """Write ``df`` as the next version of ``name``; visible only once complete."""
+    def publish(self, name: str, df: DataFrame, tag: str | None = None, partition_by=None) -> str:
+        """Write ``df`` as the next version of ``name``; visible only once complete.
+
+        With ``partition_by`` the version is laid out in one folder per value,
+        rows sorted by those columns within each task so a task writes one file
+        at a time; readers can then skip folders (partition pruning).
+        """
         versions = self._versions(name)
         number = versions[-1][0] + 1 if versions else 1
         child = f"v{number:08d}" + (f"-{tag}" if tag else "")
         path = f"{self.root}/{name}/{child}"
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.sortWithinPartitions(*partition_by).write.partitionBy(*partition_by) if partition_by else df.write
+        writer.mode("errorifexists").parquet(path)
         return path
 
 

@@ -72,3 +72,14 @@ def test_results_do_not_depend_on_partitioning(spark, sf_small):
     assert normalise([tuple(r) for r in first.table.collect()]) == normalise([tuple(r) for r in dims["dim_mahasiswa"].collect()])
     samples = [grades.sample_grades_per_programme(s) for s in (src, shuffled)]
     assert normalise([tuple(r) for r in samples[0].collect()]) == normalise([tuple(r) for r in samples[1].collect()])
+
+
+def test_term_filters_prune_fact_folders(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    wh = jobs.first_warehouse(spark, sf_small)
+    direct = _plan(wh["fact_kelulusan"].where(F.col("sk_waktu") == 3))
+    assert "PartitionFilters: [isnotnull(sk_waktu" in direct and "(sk_waktu" in direct
+    year = wh["dim_waktu"].where(F.col("tahun_akademik") == 2020).select("sk_waktu")
+    dynamic = _plan(wh["fact_kelulusan"].join(year, "sk_waktu"))
+    assert "dynamicpruning" in dynamic.lower()
