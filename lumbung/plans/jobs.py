@@ -10,6 +10,7 @@ their output is reproducible.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,11 @@ from lumbung.sources.store import TableStore, source_fingerprint, work_dir
 from lumbung.sources.tables import SourceTables
 
 
+# Jobs of one process that share a first build wait for each other instead of
+# writing the same table versions twice.
+_BUILD_LOCK = threading.Lock()
+
+
 def pinned_run_ts(as_of: dt.date) -> dt.datetime:
     return dt.datetime.combine(as_of, dt.time())
 
@@ -35,8 +41,9 @@ def first_warehouse(
     store = TableStore(spark, root)
     tag = W.run_tag(as_of, source_fingerprint(spark, source_dir))
     needed = W.with_dependencies(tables if tables is not None else W.WAREHOUSE_TABLES)
-    if not all(store.latest_tag(name) == tag for name in needed):
-        W.build_warehouse(spark, SourceTables(spark, source_dir), store, as_of, pinned_run_ts(as_of), tag, needed)
+    with _BUILD_LOCK:
+        if not all(store.latest_tag(name) == tag for name in needed):
+            W.build_warehouse(spark, SourceTables(spark, source_dir), store, as_of, pinned_run_ts(as_of), tag, needed)
     return W.Warehouse(store)
 
 
