@@ -41,6 +41,19 @@ def _bucket_boundaries(rows: DataFrame, order_col: str, n_rows: int, n_buckets:
     return cuts
 
 
+def _count_cuts_at_or_below(key: Column, cuts: list, lo: int, hi: int) -> Column:
+    """Number of sorted ``cuts`` that are <= ``key``, as a balanced CASE tree (log2 comparisons per row).
+
+    Called for the range cuts[lo:hi] once all cuts before ``lo`` are known to be <= key.
+    """
+    if lo >= hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(key < F.lit(cuts[mid]), _count_cuts_at_or_below(key, cuts, lo, mid)).otherwise(
+        _count_cuts_at_or_below(key, cuts, mid + 1, hi)
+    )
+
+
 def assign_surrogate_keys(
     rows: DataFrame,
     order_col: str,
@@ -85,8 +98,7 @@ def rank_within(
 
     n_buckets = math.ceil(n_rows / rows_per_bucket)
     cuts = _bucket_boundaries(rows, order_col, n_rows, n_buckets, seed)
-    bucket = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda b: b <= key)) if cuts else F.lit(0)
-    bucket = F.when(key.isNull(), F.lit(len(cuts) + 1)).otherwise(bucket)
+    bucket = F.when(key.isNull(), F.lit(len(cuts) + 1)).otherwise(_count_cuts_at_or_below(key, cuts, 0, len(cuts)))
     with_bucket = rows.withColumn("_rk_bucket", bucket)
     piece = [*group_cols, "_rk_bucket"]
     sizes = with_bucket.groupBy(*piece).agg(F.count(F.lit(1)).alias("_rk_n"))

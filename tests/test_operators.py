@@ -325,3 +325,31 @@ def test_parquet_append_skips_empty_input(spark, scratch):
     assert append_rows(spark.createDataFrame([(1,)], "a int"), target)
     assert append_rows(spark.createDataFrame([(2,)], "a int"), target)
     assert sorted(values(spark.read.parquet(target), "a")) == [1, 2]
+
+
+def test_generic_merges_on_the_bucketed_key_path(spark):
+    from lumbung.operators.dimensional import scd2_merge, upsert
+
+    cols = ["sk", "k", "v"]
+    first = upsert(None, spark.range(0, 40).selectExpr("id * 3 AS k", "'a' AS v"), "k", "sk", ["v"], cols,
+                   rows_per_bucket=7).table
+    assert sorted((r.k, r.sk) for r in first.collect()) == [(3 * i, i + 1) for i in range(40)]
+    source = spark.range(0, 50).selectExpr("id * 2 AS k", "CASE WHEN id % 4 = 0 THEN 'b' ELSE 'a' END AS v")
+    second = {r.k: r for r in upsert(first, source, "k", "sk", ["v"], cols, rows_per_bucket=7).table.collect()}
+    old_keys = {3 * i: i + 1 for i in range(40)}
+    assert all(second[k].sk == sk for k, sk in old_keys.items())
+    new = sorted(k for k in second if k not in old_keys)
+    assert [second[k].sk for k in new] == list(range(41, 41 + len(new)))
+    assert second[0].v == "b" and second[3].v == "a"
+
+    history_cols = ["sk", "k", "v", "tgl_efektif", "tgl_kadaluarsa", "is_current"]
+    h1 = scd2_merge(None, spark.range(0, 30).selectExpr("id AS k", "'a' AS v"), "k", "sk", ["v"], history_cols,
+                    AS_OF, rows_per_bucket=4).table
+    later = dt.date(2026, 3, 1)
+    changes = spark.range(0, 35).selectExpr("id AS k", "CASE WHEN id % 5 = 0 THEN 'z' ELSE 'a' END AS v")
+    h2 = scd2_merge(h1, changes, "k", "sk", ["v"], history_cols, later, rows_per_bucket=4).table.collect()
+    current = [r for r in h2 if r.is_current == 1]
+    assert len(current) == 35 and len({r.sk for r in h2}) == len(h2)
+    assert sorted(r.sk for r in h2) == list(range(1, len(h2) + 1))
+    closed = [r for r in h2 if r.is_current == 0]
+    assert sorted(r.k for r in closed) == [0, 5, 10, 15, 20, 25] and all(r.tgl_kadaluarsa == later for r in closed)
