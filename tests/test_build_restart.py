@@ -60,3 +60,17 @@ def test_failing_load_raises_and_keeps_published_tables(spark, sf_small, scratch
         W.build_warehouse(spark, src, store, AS_OF, RUN, tag="bad")
     assert store.read("fact_krs").count() == before
     assert store.latest_tag("fact_krs") == "good"
+
+
+def test_command_line_build_and_export(spark, sf_small, scratch, capsys):
+    import os
+
+    from lumbung.__main__ import main
+
+    warehouse = os.path.join(scratch, "wh")
+    assert main(["build", "--sources", sf_small, "--warehouse", warehouse, "--tag", "cli"]) == 0
+    built = capsys.readouterr().out.splitlines()
+    assert len(built) == 9 and built[0].startswith("dim_waktu\t")
+    assert main(["export-kpis", "--warehouse", warehouse, "--out", os.path.join(scratch, "kpi")]) == 0
+    exported = capsys.readouterr().out.splitlines()
+    assert sum(1 for line in exported if "\tkpi\t" in line) == 4
