@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from lumbung.functions.hashing import md5_draw
 from lumbung.functions.rounding import percent_half_up, percent_half_up_sql
 from lumbung.operators.keys import assign_surrogate_keys, bounded_broadcast, lookup, rank_within
 from lumbung.plans.warehouse import DEFAULT_CREDITS
+from lumbung.sources.store import TableStore, shared_dir, work_dir
 from lumbung.sources.tables import SourceTables
 
 
@@ -179,8 +182,6 @@ def enrolment_date_window_check_job(spark: SparkSession, source_dir: str) -> Dat
 
 def assign_lecturer_from_programme_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the repaired enrolment table and return the repairs."""
-    from lumbung.sources.store import TableStore, work_dir
-
     s = SourceTables(spark, source_dir)
     repairs = assign_lecturer_from_programme(s["krs"], s["dosen"], s["mata_kuliah"])
     store = TableStore(spark, work_dir(spark, "lecturer-repair", source_dir))
@@ -285,7 +286,6 @@ SELECT id_mk, CAST(n AS BIGINT) AS perkiraan_jumlah, {percent_half_up_sql('n', '
 FROM c WHERE n >= 0.02 * total
 """
 
-
 # ---------------------------------------------------------------- co-enrolment clusters
 
 COENROLMENT_MIN_STUDENTS = 30
@@ -300,9 +300,6 @@ def coenrolment_counts(krs: DataFrame) -> DataFrame:
     numpy, and only those per-task totals (at most one row per course pair) are
     shuffled and summed; no row per student and course pair is ever produced.
     """
-    import numpy as np
-    import pandas as pd
-
     rows = (
         not_cancelled(krs).select("id_ta", "id_mhs", "id_mk").distinct()
         .repartition("id_ta", "id_mhs").sortWithinPartitions("id_ta", "id_mhs")
@@ -355,8 +352,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     neighbours; the labels are checkpointed each round so the plan does not
     grow, and the loop ends when a round changes nothing.
     """
-    from lumbung.sources.store import shared_dir
-
     spark = nodes.sparkSession
     shared_dir(spark)
     both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -124,8 +125,6 @@ def programme_accreditation_vs_gpa_job(spark: SparkSession, source_dir: str) ->
 
 def run_kpi_exports_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the four KPI CSV files into a fresh folder and report the row counts."""
-    import uuid
-
     out_dir = f"{work_dir(spark, 'kpi-exports', source_dir)}/{uuid.uuid4().hex}"
     return kpi.run_kpi_exports(spark, first_warehouse(spark, source_dir), out_dir)
 

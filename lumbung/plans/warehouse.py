@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from lumbung.functions import columns as C
 from lumbung.operators.dimensional import MergeResult, scd2_merge, upsert
-from lumbung.operators.keys import bounded_broadcast, lookup, lookup_surrogate
+from lumbung.operators.keys import bounded_broadcast, lookup, lookup_surrogate, require_unique
 from lumbung.sources.schemas import DIMENSIONS, FACTS, WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES, conform
 from lumbung.sources.store import TableStore
 
@@ -112,8 +113,6 @@ def load_dim_prodi(target: DataFrame | None, program_studi: DataFrame, fakultas:
 
 def wage_rows(ump_provinsi: DataFrame) -> DataFrame:
     """One wage line per province code; identical repeats count once, conflicting ones fail."""
-    from lumbung.operators.keys import require_unique
-
     distinct = ump_provinsi.distinct()
     require_unique(distinct, "kode_provinsi", "minimum-wage file (conflicting lines)")
     return distinct.withColumn("_kode", F.col("kode_provinsi").cast("string"))
@@ -490,7 +489,6 @@ def run_tag(as_of: dt.date, *parts: str) -> str:
 
 class Warehouse(Mapping):
     """The published warehouse tables of a store, read with their declared schemas."""
-
     def __init__(self, store: TableStore):
         self.store = store
 
@@ -628,8 +626,6 @@ def build_warehouse(
 
 def _run_together(tasks) -> None:
     """Run independent loads from driver threads; re-raise the first failure after all finish."""
-    from concurrent.futures import ThreadPoolExecutor
-
     if not tasks:
         return
     with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
@@ -756,7 +752,6 @@ fact_kelulusan AS (
   LEFT JOIN student_attrs sa ON sa.id_mhs = k.id_mhs)
 """
 
-
 def _with_warehouse(select_sql: str) -> str:
     return f"WITH {FIRST_LOAD_WAREHOUSE_CTES}\n{select_sql}"
 

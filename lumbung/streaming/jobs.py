@@ -24,9 +24,12 @@ from pyspark.sql.streaming import StreamingQuery
 from lumbung.functions.rounding import decimal_half_up, mean_half_up
 from lumbung.operators.keys import bounded_broadcast
 from lumbung.plans import warehouse as W
+from lumbung.plans.enrolment import with_course_credits
+from lumbung.plans.jobs import first_warehouse, pinned_run_ts
 from lumbung.plans.grades import late_grades
 from lumbung.sources.schemas import SOURCE_SCHEMAS, WAREHOUSE_SCHEMAS
-from lumbung.sources.store import TableStore
+from lumbung.sources.store import TableStore, is_directory, work_dir
+from lumbung.sources.tables import SourceTables, table_path
 
 
 def table_stream(
@@ -174,8 +177,6 @@ def start_enrolment_counts(
 
     No watermark: rows for long-past terms still count whenever they arrive.
     """
-    from lumbung.plans.enrolment import with_course_credits
-
     counts = with_course_credits(enrolments, mata_kuliah).groupBy("id_ta", "status_krs").agg(
         F.count(F.lit(1)).cast("bigint").alias("jumlah_krs"), F.sum("_sks").cast("bigint").alias("total_sks")
     )
@@ -221,9 +222,6 @@ FACT_SCHEMA = WAREHOUSE_SCHEMAS["fact_kelulusan"]
 
 def source_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream one table of a source folder, whether it is stored as a folder of files or one file."""
-    from lumbung.sources.store import is_directory
-    from lumbung.sources.tables import table_path
-
     path = table_path(source_dir, name)
     if is_directory(spark, path):
         return table_stream(spark, path, name, max_files_per_trigger=max_files_per_trigger)
@@ -231,17 +229,12 @@ def source_stream(spark: SparkSession, source_dir: str, name: str, max_files_per
 
 
 def _stream_dirs(spark: SparkSession, purpose: str, source_dir: str) -> tuple[str, str]:
-    from lumbung.sources.store import work_dir
-
     base = work_dir(spark, purpose, source_dir)
     return f"{base}/output", f"{base}/checkpoint"
 
 
 def stream_fact_kelulusan_append_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the grade extract into an appended grade fact; a rerun resumes from its checkpoint."""
-    from lumbung.plans.jobs import first_warehouse, pinned_run_ts
-    from lumbung.sources.tables import SourceTables
-
     out, ckpt = _stream_dirs(spark, "stream-fact-kelulusan", source_dir)
     src = SourceTables(spark, source_dir)
     dims = first_warehouse(spark, source_dir)
@@ -251,9 +244,6 @@ def stream_fact_kelulusan_append_job(spark: SparkSession, source_dir: str) -> Da
 
 
 def stream_gpa_trend_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    from lumbung.plans.jobs import first_warehouse
-    from lumbung.sources.tables import SourceTables
-
     out, ckpt = _stream_dirs(spark, "stream-gpa-trend", source_dir)
     store = TableStore(spark, out)
     grades = source_stream(spark, source_dir, "nilai_mahasiswa")
@@ -262,8 +252,6 @@ def stream_gpa_trend_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_enrolment_counts_by_term_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    from lumbung.sources.tables import SourceTables
-
     out, ckpt = _stream_dirs(spark, "stream-enrolment-counts", source_dir)
     store = TableStore(spark, out)
     enrolments = source_stream(spark, source_dir, "krs")
@@ -272,8 +260,6 @@ def stream_enrolment_counts_by_term_job(spark: SparkSession, source_dir: str) ->
 
 
 def stream_late_grade_alerts_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    from lumbung.sources.tables import SourceTables
-
     out, ckpt = _stream_dirs(spark, "stream-late-grades", source_dir)
     grades = source_stream(spark, source_dir, "nilai_mahasiswa")
     start_late_grade_alerts(grades, SourceTables(spark, source_dir)["krs"], out, ckpt)
