@@ -189,7 +189,9 @@ def audit_date(as_of) -> Column:
 
 
 def audit_timestamp(ts) -> Column:
-    return F.lit(ts).cast("timestamp_ntz")
+    """A local load timestamp; built from ISO text so no time-zone conversion can shift it."""
+    text = ts.isoformat(sep=" ") if hasattr(ts, "isoformat") else str(ts)
+    return F.lit(text).cast("timestamp_ntz")
 
 
 def student_number(entry_year: ColumnOrName, programme: ColumnOrName, seq: ColumnOrName) -> Column:

@@ -353,3 +353,13 @@ def test_generic_merges_on_the_bucketed_key_path(spark):
     assert sorted(r.sk for r in h2) == list(range(1, len(h2) + 1))
     closed = [r for r in h2 if r.is_current == 0]
     assert sorted(r.k for r in closed) == [0, 5, 10, 15, 20, 25] and all(r.tgl_kadaluarsa == later for r in closed)
+
+
+def test_load_timestamp_ignores_session_time_zone(spark):
+    original = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Jakarta")
+        row = spark.range(1).select(C.audit_timestamp(dt.datetime(2026, 1, 1, 8, 30)).alias("t")).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", original)
+    assert row["t"] == dt.datetime(2026, 1, 1, 8, 30)
