@@ -1,0 +1 @@
+"""The academic warehouse and its jobs: loads, KPIs, reports, analytics, quality, history and models."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over arriving grades and enrolments."""

@@ -46,3 +46,12 @@ def test_kpi_exports_files_and_counts(spark, sf_small, scratch):
     keys = [(int(r[2]), -float(r[5]), r[0], r[1]) for r in rows[1:]]
     assert keys == sorted(keys)
     assert_same(stage_source_extracts_job(spark, sf_small), sf_small, STAGE_SOURCE_EXTRACTS_SQL)
+
+
+def test_pivoted_matrix_has_one_column_per_programme(spark, sf_small):
+    long = jobs.report_gpa_matrix_job(spark, sf_small).collect()
+    wide = reports.report_gpa_matrix_pivot(jobs.kpi_accreditation_vs_gpa_job(spark, sf_small)).collect()
+    assert [r["akreditasi_sma"] for r in wide] == ["A", "B", "C", "TT"]
+    for cell in long:
+        value = wide[cell["urutan"] - 1][cell["nama_prodi"]]
+        assert (value is None and cell["rata_rata_ipk"] is None) or abs(value - cell["rata_rata_ipk"]) < 1e-9
