@@ -12,20 +12,26 @@ import argparse
 import datetime as dt
 import sys
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from lumbung.plans import kpi
 from lumbung.plans import warehouse as W
+from lumbung.session import RECOMMENDED_CONF, build_session
 from lumbung.sources.store import TableStore
 from lumbung.sources.tables import SourceTables
 
 
 def _session() -> SparkSession:
+    """The running session, the one spark-submit configured, or else a local one."""
     active = SparkSession.getActiveSession()
     if active is not None:
         return active
-    from lumbung.session import build_session
-
+    if SparkConf().get("spark.master", None):
+        builder = SparkSession.builder
+        for key, value in RECOMMENDED_CONF.items():
+            builder = builder.config(key, value)
+        return builder.getOrCreate()
     return build_session()
 
 
