@@ -421,18 +421,15 @@ def graded_enrolments(nilai_mahasiswa: DataFrame, krs: DataFrame, krs_cols=("id_
     return distinct_grades(nilai_mahasiswa).join(enrol, "id_krs", "inner")
 
 
-def grade_fact_rows(
-    grades: DataFrame,
+def grade_enrolment_keys(
     krs: DataFrame,
     mahasiswa: DataFrame,
     mata_kuliah: DataFrame,
     dims: Mapping[str, DataFrame],
-    run_ts: dt.datetime,
     track_misses: bool = False,
 ) -> DataFrame:
-    """Grade fact rows for already de-duplicated grades (shared by the batch and streaming loads)."""
-    rows = grades.join(krs.select("id_krs", "id_mhs", "id_mk", "id_ta", "id_dosen"), "id_krs", "inner")
-    rows = _enrolment_keys(rows, mata_kuliah, dims, track_misses)
+    """Per enrolment (id_krs): every key and flag a grade on it takes in the grade fact."""
+    rows = _enrolment_keys(krs.select("id_krs", "id_mhs", "id_mk", "id_ta", "id_dosen"), mata_kuliah, dims, track_misses)
     attrs = student_attributes(
         mahasiswa, krs, dims["dim_demografi_ekonomi"], found_col="_hit_sk_demografi" if track_misses else None
     )
@@ -440,7 +437,11 @@ def grade_fact_rows(
     defaults = {"sk_demografi": F.lit(MISSING_KEY), "tepat_waktu_flag": F.lit(0)}
     if track_misses:
         defaults["_hit_sk_demografi"] = F.lit(0)
-    rows = rows.withColumns({c: F.coalesce(F.col(c), v) for c, v in defaults.items()})
+    return rows.withColumns({c: F.coalesce(F.col(c), v) for c, v in defaults.items()})
+
+
+def grade_fact_columns(rows: DataFrame, run_ts: dt.datetime, track_misses: bool = False) -> DataFrame:
+    """Grade fact columns from grades joined to their enrolment keys."""
     points = F.coalesce(F.col("bobot_nilai"), F.lit(0).cast("decimal(3,1)"))
     out = rows.select(
         F.col("id_nilai").alias("id_nilai_sumber"),
@@ -464,6 +465,33 @@ def grade_fact_rows(
     return out if track_misses else conform(out, WAREHOUSE_SCHEMAS["fact_kelulusan"])
 
 
+def grade_fact_rows(
+    grades: DataFrame,
+    krs: DataFrame,
+    mahasiswa: DataFrame,
+    mata_kuliah: DataFrame,
+    dims: Mapping[str, DataFrame],
+    run_ts: dt.datetime,
+    track_misses: bool = False,
+) -> DataFrame:
+    """Grade fact rows for already de-duplicated grades.
+
+    Grades meet their enrolments first, so keys are resolved for graded
+    enrolments only; the per-student attributes join on the student id.
+    """
+    rows = grades.join(krs.select("id_krs", "id_mhs", "id_mk", "id_ta", "id_dosen"), "id_krs", "inner")
+    rows = _enrolment_keys(rows, mata_kuliah, dims, track_misses)
+    attrs = student_attributes(
+        mahasiswa, krs, dims["dim_demografi_ekonomi"], found_col="_hit_sk_demografi" if track_misses else None
+    )
+    rows = rows.join(attrs, "id_mhs", "left")
+    defaults = {"sk_demografi": F.lit(MISSING_KEY), "tepat_waktu_flag": F.lit(0)}
+    if track_misses:
+        defaults["_hit_sk_demografi"] = F.lit(0)
+    rows = rows.withColumns({c: F.coalesce(F.col(c), v) for c, v in defaults.items()})
+    return grade_fact_columns(rows, run_ts, track_misses)
+
+
 def fact_kelulusan(
     nilai_mahasiswa: DataFrame,
     krs: DataFrame,

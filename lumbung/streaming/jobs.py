@@ -28,7 +28,7 @@ from lumbung.plans.enrolment import with_course_credits
 from lumbung.plans.jobs import first_warehouse, pinned_run_ts
 from lumbung.plans.grades import late_grades
 from lumbung.sources.schemas import SOURCE_SCHEMAS, WAREHOUSE_SCHEMAS
-from lumbung.sources.store import TableStore, is_directory, work_dir
+from lumbung.sources.store import TableStore, is_directory, shared_dir, work_dir
 from lumbung.sources.tables import SourceTables, table_path
 
 
@@ -62,9 +62,17 @@ def grade_fact_stream(
     dims: Mapping[str, DataFrame],
     run_ts: dt.datetime,
 ) -> DataFrame:
-    """Grade fact rows for a grade stream: each id once, joined to static enrolments and dimensions."""
+    """Grade fact rows for a grade stream: each id once, joined to static enrolments and dimensions.
+
+    The static side (every enrolment with its keys and the per-student on-time
+    flag, which aggregates all enrolments) is resolved once when the stream
+    starts and checkpointed to the shared folder, so each micro-batch only
+    joins its new grades to that table on id_krs instead of recomputing it.
+    """
+    shared_dir(grades.sparkSession)
+    keys = W.grade_enrolment_keys(src["krs"], src["mahasiswa"], src["mata_kuliah"], dims).checkpoint()
     unique = grades.dropDuplicates(["id_nilai"])
-    return W.grade_fact_rows(unique, src["krs"], src["mahasiswa"], src["mata_kuliah"], dims, run_ts)
+    return W.grade_fact_columns(unique.join(keys, "id_krs", "inner"), run_ts)
 
 
 def start_fact_kelulusan_append(
@@ -94,16 +102,19 @@ def read_appended(spark: SparkSession, sink_path: str, schema: T.StructType) ->
 def _gpa_rows(grades: DataFrame, src: Mapping[str, DataFrame], dims: Mapping[str, DataFrame]) -> DataFrame:
     """Grade rows with a cumulative GPA, tagged with term labels and the student key.
 
-    Keys resolve exactly as in the grade fact: an unknown term or student takes key 1.
+    Keys resolve exactly as in the grade fact: an unknown term or student takes
+    key 1.  The per-enrolment labels are resolved once and checkpointed, so a
+    micro-batch only joins its grades on id_krs.
     """
-    enrol = src["krs"].select("id_krs", "id_mhs", "id_ta")
     labels = bounded_broadcast(
         dims["dim_waktu"].select("sk_waktu", "tahun_akademik", "label_semester", "periode_label", "semester")
     )
+    enrol = src["krs"].select("id_krs", "id_mhs", "id_ta")
+    enrol = W.resolve_student_key(W.resolve_term_key(enrol, dims["dim_waktu"]), dims["dim_mahasiswa"])
+    shared_dir(grades.sparkSession)
+    static = enrol.join(labels, "sk_waktu", "inner").drop("id_mhs", "id_ta").checkpoint()
     rows = grades.withColumn("ipk_kumulatif", F.nullif(F.col("ipk_kumulatif"), F.lit(0)))
-    rows = rows.where(F.col("ipk_kumulatif").isNotNull()).join(enrol, "id_krs", "inner")
-    rows = W.resolve_student_key(W.resolve_term_key(rows, dims["dim_waktu"]), dims["dim_mahasiswa"])
-    return rows.join(labels, "sk_waktu", "inner")
+    return rows.where(F.col("ipk_kumulatif").isNotNull()).join(static, "id_krs", "inner")
 
 
 TREND_KEYS = ["tahun_akademik", "label_semester", "periode_label"]
