@@ -421,15 +421,10 @@ def graded_enrolments(nilai_mahasiswa: DataFrame, krs: DataFrame, krs_cols=("id_
     return distinct_grades(nilai_mahasiswa).join(enrol, "id_krs", "inner")
 
 
-def grade_enrolment_keys(
-    krs: DataFrame,
-    mahasiswa: DataFrame,
-    mata_kuliah: DataFrame,
-    dims: Mapping[str, DataFrame],
-    track_misses: bool = False,
+def _with_student_attributes(
+    rows: DataFrame, mahasiswa: DataFrame, krs: DataFrame, dims: Mapping[str, DataFrame], track_misses: bool
 ) -> DataFrame:
-    """Per enrolment (id_krs): every key and flag a grade on it takes in the grade fact."""
-    rows = _enrolment_keys(krs.select("id_krs", "id_mhs", "id_mk", "id_ta", "id_dosen"), mata_kuliah, dims, track_misses)
+    """Adds the student's province key and on-time flag; students missing from the source get key 1 and 0."""
     attrs = student_attributes(
         mahasiswa, krs, dims["dim_demografi_ekonomi"], found_col="_hit_sk_demografi" if track_misses else None
     )
@@ -440,6 +435,18 @@ def grade_enrolment_keys(
     return rows.withColumns({c: F.coalesce(F.col(c), v) for c, v in defaults.items()})
 
 
+def grade_enrolment_keys(
+    krs: DataFrame,
+    mahasiswa: DataFrame,
+    mata_kuliah: DataFrame,
+    dims: Mapping[str, DataFrame],
+    track_misses: bool = False,
+) -> DataFrame:
+    """Per enrolment (id_krs): every key and flag a grade on it takes in the grade fact."""
+    rows = _enrolment_keys(krs.select("id_krs", "id_mhs", "id_mk", "id_ta", "id_dosen"), mata_kuliah, dims, track_misses)
+    return _with_student_attributes(rows, mahasiswa, krs, dims, track_misses)
+
+
 def grade_fact_columns(rows: DataFrame, run_ts: dt.datetime, track_misses: bool = False) -> DataFrame:
     """Grade fact columns from grades joined to their enrolment keys."""
     points = F.coalesce(F.col("bobot_nilai"), F.lit(0).cast("decimal(3,1)"))
@@ -481,15 +488,7 @@ def grade_fact_rows(
     """
     rows = grades.join(krs.select("id_krs", "id_mhs", "id_mk", "id_ta", "id_dosen"), "id_krs", "inner")
     rows = _enrolment_keys(rows, mata_kuliah, dims, track_misses)
-    attrs = student_attributes(
-        mahasiswa, krs, dims["dim_demografi_ekonomi"], found_col="_hit_sk_demografi" if track_misses else None
-    )
-    rows = rows.join(attrs, "id_mhs", "left")
-    defaults = {"sk_demografi": F.lit(MISSING_KEY), "tepat_waktu_flag": F.lit(0)}
-    if track_misses:
-        defaults["_hit_sk_demografi"] = F.lit(0)
-    rows = rows.withColumns({c: F.coalesce(F.col(c), v) for c, v in defaults.items()})
-    return grade_fact_columns(rows, run_ts, track_misses)
+    return grade_fact_columns(_with_student_attributes(rows, mahasiswa, krs, dims, track_misses), run_ts, track_misses)
 
 
 def fact_kelulusan(
