@@ -121,8 +121,8 @@ def train_language_model(
 
     counted = sample.mapInArrow(count, "lang int, bucket int, n bigint").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
     table = np.full((BUCKETS + 1, len(languages)), smoothing)
-    got = counted.toPandas()
-    table[got["bucket"], got["lang"]] += got["n"]
+    got = counted.toArrow()
+    table[got["bucket"].to_numpy(), got["lang"].to_numpy()] += got["n"].to_numpy()
     scores = np.log(table / table[:BUCKETS].sum(axis=0))
     scores[BUCKETS] = 0
     priors = np.log(np.array([sizes[lang] for lang in languages]) / sum(sizes.values()))
@@ -137,7 +137,8 @@ def classify(texts: list[str | None], model: LanguageModel) -> tuple[list[str],
         lettered = np.add.reduceat(codes != 32, starts[:-1]) > 0
         has_letter[rows[lettered]] = True
         for n in NGRAMS:
-            np.add.at(total, rows, np.add.reduceat(model.scores.take(_buckets(codes, starts, n), axis=0), starts[:-1], axis=0, dtype=np.float64))
+            evidence = model.scores.take(_buckets(codes, starts, n), axis=0)
+            np.add.at(total, rows, np.add.reduceat(evidence, starts[:-1], axis=0, dtype=np.float64))
     known = has_letter & bool(model.languages)
     if not known.any():
         return [UNDETERMINED] * len(texts), np.zeros(len(texts))
