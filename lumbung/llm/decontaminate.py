@@ -21,19 +21,6 @@ WINDOW_WORDS = 10
 MAX_BENCHMARK_BYTES = 256 << 20
 FILTER_BITS = 20
 
-# Words are runs of ASCII letters, digits and all characters beyond ASCII.
-SEPARATORS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
-_LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
-
-
-def _words(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Pieces of a column: first row, lower-case bytes, word starts and ends, first word per row, word digests."""
-    data, offsets = tokens.utf8(column)
-    for first, last in tokens.pieces(offsets):
-        part = _LOWER[data[offsets[first] : offsets[last]]]
-        starts, ends, bounds = tokens.word_spans(part, offsets[first : last + 1] - offsets[first], SEPARATORS)
-        yield first, part, starts, ends, bounds, tokens.word_digests(part, starts, ends)
-
 
 def _windows(digests: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Digest and first word of each window of exactly ``size`` words that stays within one row."""
@@ -51,7 +38,7 @@ class BenchmarkWindows:
     def __init__(self, items: list[str | None], texts: list[str | None], window_words: int = WINDOW_WORDS):
         self.names = items
         self.known: dict[int, dict[int, dict[bytes, set[int]]]] = {}
-        for first, part, starts, ends, bounds, digests in _words(pa.array(texts, pa.string())):
+        for first, part, starts, ends, bounds, digests in tokens.lower_words(pa.array(texts, pa.string())):
             for row in range(len(bounds) - 1):
                 a, b = int(bounds[row]), int(bounds[row + 1])
                 if a == b:
@@ -69,7 +56,7 @@ class BenchmarkWindows:
 
     def search(self, column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, set[int]]]:
         """For each row with words: row, number of words, hit flag per word, items found."""
-        for first, part, starts, ends, bounds, digests in _words(column):
+        for first, part, starts, ends, bounds, digests in tokens.lower_words(column):
             hit = np.zeros(len(starts) + 1, np.int32)
             items: dict[int, set[int]] = {}
             for size, values in self.sorted.items():

@@ -33,6 +33,10 @@ def byte_table(text: str) -> np.ndarray:
 
 WHITESPACE = byte_table(" \t\n\v\f\r")
 NEWLINE = 10
+# Words between these bytes are runs of ASCII letters, digits and all characters beyond ASCII.
+NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+# Lower case for A to Z, every other byte unchanged.
+LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -134,3 +138,16 @@ def window_digests(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np
         order = np.argsort(at, kind="stable")
         at, values = at[order], values[order]
     return mix(values), group[at]
+
+
+def lower_words(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Alphanumeric words of a column in lower case, by piece.
+
+    Gives the piece's first row and its bytes, the start and end of each word,
+    the first word of each row (one more entry than rows) and the word digests.
+    """
+    data, offsets = utf8(column)
+    for first, last in pieces(offsets):
+        part = LOWER[data[offsets[first] : offsets[last]]]
+        starts, ends, bounds = word_spans(part, offsets[first : last + 1] - offsets[first], NOT_ALPHANUMERIC)
+        yield first, part, starts, ends, bounds, word_digests(part, starts, ends)
