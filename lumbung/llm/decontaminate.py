@@ -147,7 +147,7 @@ def _without(text: str, covered: np.ndarray) -> str:
     """The text without its covered words and what stands between two of them."""
     data = text.encode()
     codes = np.frombuffer(data, np.uint8)
-    starts, ends, _ = tokens.word_spans(codes, np.array([0, len(codes)]), SEPARATORS)
+    starts, ends, _ = tokens.word_spans(codes, np.array([0, len(codes)]), tokens.NOT_ALPHANUMERIC)
     edge = np.diff(np.concatenate([[0], covered.astype(np.int8), [0]]))
     out, done = [], 0
     for first, last in zip(np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)):
