@@ -175,7 +175,7 @@ def enrolment_window_start(tahun_mulai: ColumnOrName, semester: ColumnOrName) ->
 
 
 # Shape of a student number: 'A', then at least five ASCII digits.
-STUDENT_NUMBER_PATTERN = r"^A[0-9]{5,}$"
+STUDENT_NUMBER_PATTERN = r"^A[0-9]{5,}\z"
 
 
 def two_digits(n: ColumnOrName) -> Column:

@@ -345,7 +345,7 @@ def coenrolment_counts(krs: DataFrame) -> DataFrame:
     return partial.groupBy("mk_a", "mk_b").agg(F.sum("jumlah").cast("bigint").alias("jumlah"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, komponen): the smallest node id reachable from each node, by min-label propagation.
 
     Each round every node takes the smallest label among itself and its
@@ -358,7 +358,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
     ).distinct().checkpoint()
     labels = nodes.select(F.col("node"), F.col("node").alias("komponen")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offers = both.join(labels.withColumnRenamed("node", "dst"), "dst").select(
             F.col("src").alias("node"), "komponen"
         )
@@ -368,8 +368,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         ).limit(1).count()
         labels = updated
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def course_coenrolment_components(krs: DataFrame, k: int = COENROLMENT_MIN_STUDENTS) -> DataFrame:

@@ -70,12 +70,15 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def source_fingerprint(spark: SparkSession, source_dir: str) -> str:
-    """A short hash of the source folder's path and its files' sizes and modification times."""
+    """A short hash of the source folder's path and the sizes of all files below it, with their modification times."""
     fs, jpath = _hadoop_fs(spark, source_dir)
     parts = [source_dir.rstrip("/")]
     if fs.exists(jpath):
-        for status in sorted(fs.listStatus(jpath), key=lambda s: s.getPath().getName()):
-            parts.append(f"{status.getPath().getName()}:{status.getLen()}:{status.getModificationTime()}")
+        files, found = fs.listFiles(jpath, True), []
+        while files.hasNext():
+            status = files.next()
+            found.append(f"{status.getPath().toString()}:{status.getLen()}:{status.getModificationTime()}")
+        parts += sorted(found)
     return hashlib.sha1("|".join(parts).encode("utf-8")).hexdigest()[:12]
 
 
