@@ -25,7 +25,6 @@ class MergeResult:
 
     table: DataFrame
     changed: bool
-    new_keys: int
 
 
 def upsert(
@@ -43,18 +42,17 @@ def upsert(
     ascending ``key`` order.  A matched row takes the source value of each
     column in ``update_cols`` (a source NULL overwrites) and keeps all others,
     its surrogate key included.  Target rows missing from the source stay.
-    Repeated source keys fail the merge; an empty source changes nothing.
+    Repeated source keys fail the merge.  An empty source changes nothing; on a
+    first load it gives an empty table.
     """
     n_source = require_unique(source, key, f"upsert source for {sk_col}")
-    if n_source == 0:
-        if target is None:
-            raise ValueError(f"first load of {sk_col} needs source rows")
-        return MergeResult(target, False, 0)
+    if n_source == 0 and target is not None:
+        return MergeResult(target, False)
     extra = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
 
     if target is None:
         keyed = assign_surrogate_keys(source, key, sk_col, 0, n_rows=n_source, **extra)
-        return MergeResult(keyed.select(*columns), True, -1)
+        return MergeResult(keyed.select(*columns), True)
 
     src = source.select([F.col(c).alias(f"_src_{c}") for c in source.columns]).withColumn("_src_hit", F.lit(True))
     joined = target.join(src, target[key] == src[f"_src_{key}"], "left")
@@ -66,7 +64,7 @@ def upsert(
     )
     fresh = source.join(target.select(key), key, "left_anti")
     keyed = assign_surrogate_keys(fresh, key, sk_col, max_key(target, sk_col), **extra)
-    return MergeResult(merged.unionByName(keyed.select(*columns)), True, -1)
+    return MergeResult(merged.unionByName(keyed.select(*columns)), True)
 
 
 def detect_changes(source: DataFrame, current: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
@@ -126,20 +124,18 @@ def scd2_merge(
         "is_current": F.lit(1),
     }
     if target is None:
-        if n_source == 0:
-            raise ValueError(f"first load of {sk_col} needs source rows")
         keyed = assign_surrogate_keys(source.withColumns(validity), key, sk_col, 0, n_rows=n_source, **extra)
-        return MergeResult(keyed.select(*columns), True, -1)
+        return MergeResult(keyed.select(*columns), True)
 
     current = target.where(F.col("is_current") == 1)
     classified = detect_changes(source, current, key, tracked)
     opening = classified.where(F.col("_change") != "same").drop("_change")
     n_open = opening.count()
     if n_open == 0:
-        return MergeResult(target, False, 0)
+        return MergeResult(target, False)
     changed_keys = classified.where(F.col("_change") == "changed").select(key)
     history = expire_versions(target, changed_keys, key, as_of)
     keyed = assign_surrogate_keys(
         opening.withColumns(validity), key, sk_col, max_key(target, sk_col), n_rows=n_open, **extra
     )
-    return MergeResult(history.select(*columns).unionByName(keyed.select(*columns)), True, n_open)
+    return MergeResult(history.select(*columns).unionByName(keyed.select(*columns)), True)

@@ -29,6 +29,8 @@ _lookup_ids = itertools.count(1)
 
 def _bucket_boundaries(rows: DataFrame, order_col: str, n_rows: int, n_buckets: int, seed: int) -> list:
     """About 64 sampled keys per bucket, cut at evenly spaced ranks."""
+    if n_buckets == 1:
+        return []
     fraction = min(1.0, 64.0 * n_buckets / max(n_rows, 1))
     sample = [
         r[0]
@@ -82,8 +84,8 @@ def rank_within(
 ) -> DataFrame:
     """Dense 1-based rank of ``order_col`` (unique within a group) inside each group.
 
-    Small inputs are ranked by one window.  Larger ones are cut into
-    order-preserving buckets at sampled boundaries of ``order_col``; each
+    Rows are cut into order-preserving buckets of about ``rows_per_bucket``
+    rows at sampled boundaries of ``order_col`` (a small input is one bucket); each
     (group, bucket) piece is numbered by its own task and offset by the sizes
     of the group's earlier buckets, so even a group holding most of the rows
     is spread over many tasks.
@@ -91,12 +93,7 @@ def rank_within(
     if n_rows is None:
         n_rows = rows.count()
     key = F.col(order_col)
-    if n_rows <= rows_per_bucket:
-        # Bounded by the check above: one task ranks at most rows_per_bucket rows.
-        w = Window.partitionBy(*group_cols).orderBy(key.asc_nulls_last())
-        return rows.withColumn(rank_col, F.row_number().over(w).cast("bigint"))
-
-    n_buckets = math.ceil(n_rows / rows_per_bucket)
+    n_buckets = max(1, math.ceil(n_rows / rows_per_bucket))
     cuts = _bucket_boundaries(rows, order_col, n_rows, n_buckets, seed)
     bucket = F.when(key.isNull(), F.lit(len(cuts) + 1)).otherwise(_count_cuts_at_or_below(key, cuts, 0, len(cuts)))
     with_bucket = rows.withColumn("_rk_bucket", bucket)

@@ -17,10 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lumbung.plans import kpi, reports
 from lumbung.plans import warehouse as W
+from lumbung.sources.csv_files import write_csv
 from lumbung.sources.store import TableStore, source_fingerprint, work_dir
 from lumbung.sources.tables import SourceTables
 
 
+DIMENSIONS = [name for name in W.WAREHOUSE_TABLES if name.startswith("dim_")]
+
 # Jobs of one process that share a first build wait for each other instead of
 # writing the same table versions twice.
 _BUILD_LOCK = threading.Lock()
@@ -95,32 +98,44 @@ def load_fact_kelulusan_job(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------------------ KPIs and reports
 
 
+def grade_warehouse(spark: SparkSession, source_dir: str) -> W.Warehouse:
+    """The grade fact and its dimensions, which is all that the KPIs read."""
+    return first_warehouse(spark, source_dir, tables=["fact_kelulusan"])
+
+
+def _exported(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """The KPI called ``name``, also written as an ordered CSV file with a header into a fresh folder."""
+    result = kpi.KPI_FILES[name](grade_warehouse(spark, source_dir))
+    write_csv(result, f"{work_dir(spark, 'kpi-files', source_dir)}/{uuid.uuid4().hex}/{name}")
+    return result
+
+
 def kpi_on_time_ratio_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpi.kpi_on_time_ratio(first_warehouse(spark, source_dir))
+    return _exported(spark, source_dir, "kpi1_rasio_kelulusan")
 
 
 def kpi_gpa_trend_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpi.kpi_gpa_trend(first_warehouse(spark, source_dir))
+    return _exported(spark, source_dir, "kpi2_tren_ipk")
 
 
 def kpi_wage_vs_gpa_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpi.kpi_wage_vs_gpa(first_warehouse(spark, source_dir))
+    return _exported(spark, source_dir, "kpi3_korelasi_ump_ipk")
 
 
 def kpi_accreditation_vs_gpa_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpi.kpi_accreditation_vs_gpa(first_warehouse(spark, source_dir))
+    return _exported(spark, source_dir, "kpi4_korelasi_akreditasi_ipk")
 
 
 def approx_kpi_on_time_ratio_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpi.approx_kpi_on_time_ratio(first_warehouse(spark, source_dir))
+    return kpi.approx_kpi_on_time_ratio(grade_warehouse(spark, source_dir))
 
 
 def top_programmes_on_time_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpi.top_programmes_on_time(kpi_on_time_ratio_job(spark, source_dir))
+    return kpi.top_programmes_on_time(kpi.kpi_on_time_ratio(grade_warehouse(spark, source_dir)))
 
 
 def programme_accreditation_vs_gpa_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpi.programme_accreditation_vs_gpa(first_warehouse(spark, source_dir))
+    return kpi.programme_accreditation_vs_gpa(grade_warehouse(spark, source_dir))
 
 
 def run_kpi_exports_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -130,28 +145,28 @@ def run_kpi_exports_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def report_on_time_by_programme_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.report_on_time_by_programme(kpi_on_time_ratio_job(spark, source_dir))
+    return reports.report_on_time_by_programme(kpi.kpi_on_time_ratio(grade_warehouse(spark, source_dir)))
 
 
 def report_on_time_by_year_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.report_on_time_by_year(kpi_on_time_ratio_job(spark, source_dir))
+    return reports.report_on_time_by_year(kpi.kpi_on_time_ratio(grade_warehouse(spark, source_dir)))
 
 
 def report_gpa_by_year_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.report_gpa_by_year(kpi_gpa_trend_job(spark, source_dir))
+    return reports.report_gpa_by_year(kpi.kpi_gpa_trend(grade_warehouse(spark, source_dir)))
 
 
 def report_wage_gpa_fit_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.report_wage_gpa_fit(kpi_wage_vs_gpa_job(spark, source_dir))
+    return reports.report_wage_gpa_fit(kpi.kpi_wage_vs_gpa(grade_warehouse(spark, source_dir)))
 
 
 def report_gpa_by_wage_band_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.report_gpa_by_wage_band(kpi_wage_vs_gpa_job(spark, source_dir))
+    return reports.report_gpa_by_wage_band(kpi.kpi_wage_vs_gpa(grade_warehouse(spark, source_dir)))
 
 
 def report_gpa_by_accreditation_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.report_gpa_by_accreditation(kpi_accreditation_vs_gpa_job(spark, source_dir))
+    return reports.report_gpa_by_accreditation(kpi.kpi_accreditation_vs_gpa(grade_warehouse(spark, source_dir)))
 
 
 def report_gpa_matrix_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.report_gpa_matrix(kpi_accreditation_vs_gpa_job(spark, source_dir))
+    return reports.report_gpa_matrix(kpi.kpi_accreditation_vs_gpa(grade_warehouse(spark, source_dir)))

@@ -111,7 +111,7 @@ def constraint_violation_report_job(spark: SparkSession, source_dir: str) -> Dat
 
 
 def unmatched_key_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh = jobs.first_warehouse(spark, source_dir)
+    wh = jobs.first_warehouse(spark, source_dir, tables=jobs.DIMENSIONS)
     return unmatched_key_report(spark, SourceTables(spark, source_dir), wh)
 
 

@@ -90,6 +90,12 @@ def work_dir(spark: SparkSession, purpose: str, source_dir: str | None = None) -
     return f"{base}/{source_fingerprint(spark, source_dir)}"
 
 
+def stream_dir(spark: SparkSession, purpose: str, source_dir: str) -> str:
+    """A folder for a stream over ``source_dir`` that stays the same when files arrive, so that the stream resumes."""
+    name = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{work_dir(spark, purpose)}/{name}"
+
+
 class TableStore:
     """Versioned Parquet tables under one root folder."""
 

@@ -25,10 +25,10 @@ from lumbung.functions.rounding import decimal_half_up, mean_half_up
 from lumbung.operators.keys import bounded_broadcast
 from lumbung.plans import warehouse as W
 from lumbung.plans.enrolment import with_course_credits
-from lumbung.plans.jobs import first_warehouse, pinned_run_ts
+from lumbung.plans.jobs import DIMENSIONS, first_warehouse, pinned_run_ts
 from lumbung.plans.grades import late_grades
 from lumbung.sources.schemas import SOURCE_SCHEMAS, WAREHOUSE_SCHEMAS
-from lumbung.sources.store import TableStore, is_directory, shared_dir, work_dir
+from lumbung.sources.store import TableStore, is_directory, shared_dir, stream_dir
 from lumbung.sources.tables import SourceTables, table_path
 
 
@@ -240,7 +240,7 @@ def source_stream(spark: SparkSession, source_dir: str, name: str, max_files_per
 
 
 def _stream_dirs(spark: SparkSession, purpose: str, source_dir: str) -> tuple[str, str]:
-    base = work_dir(spark, purpose, source_dir)
+    base = stream_dir(spark, purpose, source_dir)
     return f"{base}/output", f"{base}/checkpoint"
 
 
@@ -248,7 +248,7 @@ def stream_fact_kelulusan_append_job(spark: SparkSession, source_dir: str) -> Da
     """Stream the grade extract into an appended grade fact; a rerun resumes from its checkpoint."""
     out, ckpt = _stream_dirs(spark, "stream-fact-kelulusan", source_dir)
     src = SourceTables(spark, source_dir)
-    dims = first_warehouse(spark, source_dir)
+    dims = first_warehouse(spark, source_dir, tables=DIMENSIONS)
     grades = source_stream(spark, source_dir, "nilai_mahasiswa")
     start_fact_kelulusan_append(grades, src, dims, out, ckpt, pinned_run_ts(W.DEFAULT_AS_OF))
     return read_appended(spark, out, FACT_SCHEMA)
@@ -258,7 +258,7 @@ def stream_gpa_trend_job(spark: SparkSession, source_dir: str) -> DataFrame:
     out, ckpt = _stream_dirs(spark, "stream-gpa-trend", source_dir)
     store = TableStore(spark, out)
     grades = source_stream(spark, source_dir, "nilai_mahasiswa")
-    start_gpa_trend(grades, SourceTables(spark, source_dir), first_warehouse(spark, source_dir), store, ckpt)
+    start_gpa_trend(grades, SourceTables(spark, source_dir), first_warehouse(spark, source_dir, tables=DIMENSIONS), store, ckpt)
     return read_gpa_trend(store)
 
 
