@@ -73,7 +73,7 @@ def test_repeated_lines_match_brute_force(docs, empty, rows):
         kept = []
         for line in (text or "").split("\n"):
             w = line.split()
-            own = {tuple(w[k : k + 5]) for k in range(len(w) - 4)}
+            own = {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
             if not own or not any(len(own & s) >= 0.8 * len(own | s) - 1e-9 for s in seen):
                 kept.append(line)
             if own:
@@ -85,6 +85,13 @@ def test_repeated_lines_match_brute_force(docs, empty, rows):
     assert lines.remove_repeated_lines(empty, "text", "doc_id").count() == 0
 
 
+def test_short_lines_go_only_as_exact_repeats(spark):
+    texts = ["All rights reserved.\nfirst", "second\n\n All  rights reserved. ", "All rights\nall rights reserved.", "first\nfirst"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r["doc_id"]: (r["text"], r["lines_removed"]) for r in lines.remove_repeated_lines(docs, "text", "doc_id").collect()}
+    assert found == {0: (texts[0], 0), 1: ("second\n", 1), 2: (texts[2], 0), 3: ("", 2)}
+
+
 def test_benchmark_passages_are_found_and_cut(spark, docs, empty):
     passage = " ".join(words(1, 120)[20:40])
     items = spark.createDataFrame([(7, passage.upper()), (8, "One, two!"), (9, None), (None, "")], "item bigint, q string")
