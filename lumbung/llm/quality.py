@@ -14,9 +14,8 @@ from lumbung.llm.staging import written
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-# A line is boilerplate when more documents of its host hold it than both of these allow.
+# A line is boilerplate when more documents of its host hold it, however large the host is.
 MAX_LINE_DOCS = 10
-MAX_LINE_SHARE = 0.01
 # A document is depleted when less than this share of its words is left.
 MIN_WORDS_LEFT = 0.3
 _SYMBOLS = tokens.byte_table("#*$%&|<>")
@@ -76,7 +75,7 @@ def judge_quality(docs: DataFrame, text_col: str, host_col: str, id_col: str) ->
     """``id_col``, the counts, ``base_failed``, ``words_left`` and ``kept`` of each row.
 
     Lines are normalised (case, white space) and counted by the documents of a
-    host that hold them.  Lines above the limits do not count as content; a
+    host that hold them.  Lines above the limit do not count as content; a
     document fails with too few or too repetitive words, or if too few are left.
     NULL and empty texts have no words and fail.  NULL is a host of its own.
     Repeated rows count as documents of their own.
@@ -107,10 +106,8 @@ def judge_quality(docs: DataFrame, text_col: str, host_col: str, id_col: str) ->
     form = f"id {kind}, host string, {', '.join(f'{c} bigint' for c in _COUNTS)}, lines array<struct<line:bigint,words:bigint>>"
     measured = written(thin.mapInArrow(measure, form).withColumn("row", F.monotonically_increasing_id()), "text-measures")
     lines = measured.select("row", "host", F.explode("lines").alias("l")).select("row", "host", "l.line", "l.words")
-    hosts = measured.groupBy("host").agg(F.count("*").alias("docs")).withColumnRenamed("host", "h")
     held = lines.groupBy("host", "line").agg(F.count("*").alias("holders")).where(F.col("holders") > MAX_LINE_DOCS)
-    common = held.join(hosts, F.col("host").eqNullSafe(F.col("h"))).where(F.col("holders") > F.col("docs") * MAX_LINE_SHARE)
-    common = written(common.select(F.col("host").alias("h"), F.col("line").alias("common")), "common-lines")
+    common = written(held.select(F.col("host").alias("h"), F.col("line").alias("common")), "common-lines")
     found = lines.join(common, (F.col("line") == F.col("common")) & F.col("host").eqNullSafe(F.col("h")))
     removed = found.groupBy("row").agg(F.sum("words").alias("removed"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))

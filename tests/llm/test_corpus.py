@@ -127,6 +127,9 @@ def test_quality_counts(spark, docs, empty):
     many = [(i, shared + "\n" + " ".join(words(100 + i, 5 if i < 20 else 90)), "h") for i in range(30)]
     judged = quality.judge_quality(spark.createDataFrame(many, small.schema), "text", "source", "doc_id").collect()
     assert {r["doc_id"] for r in judged if r["kept"]} == set(range(20, 30))
+    large = many + [(i, " ".join(words(i, 60)), "h") for i in range(1000, 4000)]
+    judged = quality.judge_quality(spark.createDataFrame(large, small.schema), "text", "source", "doc_id").collect()
+    assert {r["doc_id"] for r in judged if r["kept"]} == {i for i, *_ in large} - set(range(20))
     assert quality.judge_quality(docs, "text", "source", "doc_id").count() == docs.count()
     assert quality.judge_quality(empty, "text", "source", "doc_id").count() == 0
 
