@@ -9,6 +9,7 @@ import random
 import pytest
 import xxhash
 
+import corpus_pipeline
 from lumbung.llm import decontaminate, lines, mixing, quality, simhash, sites, staging, tokencount, toxicity, warc
 
 FORM = "doc_id bigint, text string, source string, score string, line int, size string"
@@ -92,6 +93,15 @@ def test_short_lines_go_only_as_exact_repeats(spark):
     assert found == {0: (texts[0], 0), 1: ("second\n", 1), 2: (texts[2], 0), 3: ("", 2)}
 
 
+def test_copies_leave_no_stub(spark):
+    long = " ".join(words(1, 30))
+    verse = "\n".join(" ".join(words(s, 4)) for s in range(10, 30))
+    texts = [f"{long}\nHaanth.", f"{long}\nHaanth.", f"{long}\nHaanth!", f"{long}\n{verse}", "Haanth.", None]
+    docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in enumerate(texts)], "doc_id int, text string, n_chars int")
+    found = {r["doc_id"]: r["text"] for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
+    assert found == {0: texts[0], 3: verse, 5: None}
+
+
 def test_benchmark_passages_are_found_and_cut(spark, docs, empty):
     passage = " ".join(words(1, 120)[20:40])
     items = spark.createDataFrame([(7, passage.upper()), (8, "One, two!"), (9, None), (None, "")], "item bigint, q string")
