@@ -225,14 +225,17 @@ def simhash_groups(
 def keep_one_per_group(
     docs: DataFrame, text_col: str, id_col: str, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
 ) -> DataFrame:
-    """The rows of ``docs`` whose id names their group of near-duplicates, all columns unchanged.
+    """One row of ``docs`` for each group of near-duplicates, all columns unchanged.
 
-    Rows without an id stay.  Rows that repeat a kept id all stay: ids are
-    expected to be unique.
+    The row with the smallest id stays; one without an id only if no row of its
+    group has any.  Of rows that repeat an id in a group, one stays.
     """
-    groups = simhash_groups(docs, text_col, id_col, shingle_words, max_bits)
-    gone = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_gone")).distinct()
-    return docs.join(gone, docs[id_col] == gone["_gone"], "left_anti")
+    place = F.struct(F.col(id_col).isNull().alias("blank"), F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("at"))
+    # Written, because the numbers of the rows may differ when they are computed again.
+    rows = written(docs.withColumn("_row", place), "numbered-rows")
+    groups = simhash_groups(rows, text_col, "_row", shingle_words, max_bits)
+    gone = groups.where(F.col("_row") != F.col("component_id")).select(F.col("_row.at").alias("_gone"))
+    return rows.join(gone, F.col("_row.at") == F.col("_gone"), "left_anti").drop("_row")
 
 
 def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:

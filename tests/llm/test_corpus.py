@@ -57,6 +57,14 @@ def test_fingerprints_and_groups_match_brute_force(docs, empty, rows):
     assert simhash.simhash_groups(empty, "text", "doc_id").count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    a, b, c = (" ".join(words(s, 40)) for s in (1, 2, 3))
+    made = [(2, a), (2, a), (1, a), (None, a), (None, b), (None, b), (5, c), (5, c), (5, " ".join(words(4, 40)))]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(made, "doc_id int, text string"), "text", "doc_id")
+    assert kept.columns == ["doc_id", "text"]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, a), (None, b), (5, c), made[-1]], key=str)
+
+
 def test_every_near_fingerprint_is_reached(spark):
     rng = random.Random(5)
     pairs = []
