@@ -64,12 +64,11 @@ def maximal_segments(positions: list[int], scores: list[float]) -> list[tuple[in
     return [(a, b, high - low) for a, b, low, high in found]
 
 
-def _strengths(column: pa.Array, model: ToxicityModel) -> np.ndarray:
-    """For each text, the normalised score of its significant segments together."""
+def _passages(column: pa.Array, model: ToxicityModel) -> tuple[np.ndarray, pa.Array]:
+    """For each text, the normalised score of its significant segments together, and these segments."""
     out = np.zeros(len(column))
-    if not len(model.words):
-        return out
-    for first, _, _, _, bounds, digests in tokens.lower_words(column):
+    found: list[tuple[int, int, int, float]] = []  # row, first word, last word, score
+    for first, _, _, _, bounds, digests in tokens.lower_words(column) if len(model.words) else ():
         near = np.minimum(np.searchsorted(model.words, digests), len(model.words) - 1)
         at = np.flatnonzero(model.words[near] == digests)
         row = np.searchsorted(bounds, at, side="right") - 1
@@ -80,7 +79,11 @@ def _strengths(column: pa.Array, model: ToxicityModel) -> np.ndarray:
             chance = np.log(bounds[r + 1] - bounds[r])
             bits = [model.rate * s - chance for _, _, s in segments]
             out[first + r] = max(0.0, max(bits)) + sum(b for b in sorted(bits)[:-1] if b > 0)
-    return out
+            found += [(first + r, *segment) for segment, b in zip(segments, bits) if b > 0]
+    rows, starts, ends, scores = zip(*found) if found else ((), (), (), ())
+    cuts = np.searchsorted(np.array(rows, np.int64), np.arange(len(column) + 1)).astype(np.int32)
+    parts = [pa.array(starts, pa.int64()), pa.array(ends, pa.int64()), pa.array(scores, pa.float64())]
+    return out, pa.ListArray.from_arrays(pa.array(cuts), pa.StructArray.from_arrays(parts, ["first", "last", "score"]))
 
 
 def _rate(scores: np.ndarray, shares: np.ndarray) -> float:
@@ -144,7 +147,7 @@ def train_toxicity_model(labelled: DataFrame, text_col: str, label_col: str) ->
 
     def strength(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(_strengths(batch.column("text"), model)), batch.column("toxic")], ["x", "toxic"])
+            yield pa.RecordBatch.from_arrays([pa.array(_passages(batch.column("text"), model)[0]), batch.column("toxic")], ["x", "toxic"])
 
     points = sample.mapInArrow(strength, "x double, toxic int").toArrow()
     intercept, slope = _logistic(points["x"].to_numpy(), (points["toxic"].to_numpy() > 0).astype(float))
@@ -152,8 +155,10 @@ def train_toxicity_model(labelled: DataFrame, text_col: str, label_col: str) ->
 
 
 def score_toxicity(docs: DataFrame, text_col: str, id_col: str, model: ToxicityModel) -> DataFrame:
-    """``id_col`` and ``score`` (0 to 1) of each row, in one pass.
+    """``id_col``, ``score`` (0 to 1) and ``passages`` of each row, in one pass.
 
+    ``passages`` are the significant toxic segments in order: ``first`` and
+    ``last`` word, counted from 0 over runs of letters and digits, and ``score``.
     NULL, empty and wordless texts get the score of a text without a toxic
     passage.  Repeated rows are each scored; other columns are ignored.
     """
@@ -163,11 +168,13 @@ def score_toxicity(docs: DataFrame, text_col: str, id_col: str, model: ToxicityM
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
         for batch in batches:
-            x = np.clip(m.intercept + m.slope * _strengths(batch.column("text"), m), -30, 30)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(1 / (1 + np.exp(-x)))], ["id", "score"])
+            strengths, passages = _passages(batch.column("text"), m)
+            x = np.clip(m.intercept + m.slope * strengths, -30, 30)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(1 / (1 + np.exp(-x))), passages], ["id", "score", "passages"])
 
     kind = thin.schema["id"].dataType.simpleString()
-    return thin.mapInArrow(score, f"id {kind}, score double").withColumnRenamed("id", id_col)
+    form = f"id {kind}, score double, passages array<struct<first:bigint,last:bigint,score:double>>"
+    return thin.mapInArrow(score, form).withColumnRenamed("id", id_col)
 
 
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -190,7 +190,9 @@ def test_toxic_passages_and_quality_are_learned(spark, docs, empty):
         made.append((i, " ".join(w[:40] + (["idiot", "scum"] if i % 4 == 0 else []) + w[40:]), int(i % 4 == 0)))
     labelled = spark.createDataFrame(made, "id int, text string, toxic int")
     model = toxicity.train_toxicity_model(labelled, "text", "toxic")
-    scores = {r["id"]: r["score"] for r in toxicity.score_toxicity(labelled, "text", "id", model).collect()}
+    found = toxicity.score_toxicity(labelled, "text", "id", model).collect()
+    scores = {r["id"]: r["score"] for r in found}
+    assert {r["id"]: [(p["first"], p["last"]) for p in r["passages"]] for r in found} == {i: [(40, 41)] * label for i, _, label in made}
     assert all((scores[i] >= 0.7) == (label == 1) for i, _, label in made)
     assert toxicity.score_toxicity(docs, "text", "doc_id", model).count() == docs.count()
     blank = toxicity.train_toxicity_model(labelled.limit(0), "text", "toxic")
