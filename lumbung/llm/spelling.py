@@ -68,34 +68,36 @@ def _bit(value: Column) -> Column:
 
 
 def _trie(words: DataFrame, first_depth: int) -> DataFrame:
-    """``node`` and its ``edges``, one for each letter that follows it in some word.
+    """Edges from ``node``, one for each letter that follows it in some word.
 
     An edge holds its letter, the child node, the only word below the child (if
     it is one), and bit sets of what lies below it: the next letter, the one
     after that and the word lengths.  The table holds the words read forwards
     and backwards, and only nodes of at least ``first_depth`` letters that
     several words share.  Nodes are digests of their letters: a collision adds
-    useless edges, and all pairs are verified.
+    useless edges, and all pairs are verified.  ``words`` has a number ``id`` for
+    each word, because Spark aggregates numbers without sorting.
     """
-    both = words.select("word", F.explode(F.array(F.lit(False), F.lit(True))).alias("backward"))
-    text = both.select("word", "backward", _directed(F.col("word"), F.col("backward")).alias("s"))
-    steps = text.select("word", "backward", "s", F.explode(F.sequence(F.lit(first_depth), F.length("s") - 1)).alias("d"))
+    both = words.select("id", "word", F.explode(F.array(F.lit(False), F.lit(True))).alias("backward"))
+    text = both.select("id", "word", "backward", _directed(F.col("word"), F.col("backward")).alias("s"))
+    steps = text.select("id", "word", "backward", "s", F.explode(F.sequence(F.lit(first_depth), F.length("s") - 1)).alias("d"))
     parts = steps.select(
         _node(F.col("backward"), F.substring("s", F.lit(1), F.col("d"))).alias("node"),
-        F.substring("s", F.col("d") + 1, F.lit(1)).alias("letter"),
+        F.ascii(F.substring("s", F.col("d") + 1, F.lit(1))).alias("letter"),
         _node(F.col("backward"), F.substring("s", F.lit(1), F.col("d") + 1)).alias("child"),
         _bit(F.ascii(F.substring("s", F.col("d") + 2, F.lit(1)))).alias("second"),
         _bit(F.ascii(F.substring("s", F.col("d") + 3, F.lit(1)))).alias("third"),
         _bit(F.length("word")).alias("size"),
-        "word",
+        "id",
     )
     children = parts.groupBy("node", "letter", "child").agg(
-        F.min("word").alias("least"), F.max("word").alias("most"), *(F.bit_or(c).alias(c) for c in ("second", "third", "size"))
+        F.min("id").alias("least"), F.max("id").alias("most"), *(F.bit_or(c).alias(c) for c in ("second", "third", "size"))
     )
-    only = F.when(F.col("least") == F.col("most"), F.col("least")).alias("only")
-    edges = F.collect_list(F.struct("letter", "child", only, "second", "third", "size")).alias("edges")
-    nodes = children.groupBy("node").agg(edges, F.min("least").alias("least"), F.max("most").alias("most"))
-    return nodes.where("least <> most").select("node", "edges")
+    edges = F.collect_list(F.struct("letter", "child", "least", "most", "second", "third", "size")).alias("edges")
+    nodes = children.groupBy("node").agg(edges, F.min("least").alias("first"), F.max("most").alias("last"))
+    shared = nodes.where("first <> last").select("node", F.inline("edges"))
+    only = shared.withColumn("id", F.when(F.col("least") == F.col("most"), F.col("least"))).drop("least", "most")
+    return only.join(words.select("id", F.col("word").alias("only")), "id", "left").drop("id")
 
 
 def _walk(states: DataFrame, trie: DataFrame) -> DataFrame:
@@ -103,9 +105,9 @@ def _walk(states: DataFrame, trie: DataFrame) -> DataFrame:
     s = _directed(F.col("word"), F.col("backward"))
 
     def letter(ahead: int) -> Column:
-        return F.substring("s", F.col("position") + 1 + ahead, F.lit(1))
+        return F.ascii(F.substring("s", F.col("position") + 1 + ahead, F.lit(1)))
 
-    met = states.join(trie, "node").select("word", "backward", "position", "edits", s.alias("s"), F.inline("edges"))
+    met = states.withColumn("s", s).join(trie, "node")
     same, fresh, alone = F.col("letter") == letter(0), F.col("edits") == 0, F.col("only").isNotNull()
     met = met.where(same | fresh)
 
@@ -114,7 +116,7 @@ def _walk(states: DataFrame, trie: DataFrame) -> DataFrame:
 
     def move(step: int, longer: int | None) -> Column:
         """The state after ``step`` letters of the word, or NULL if no word below the child can match the rest."""
-        fits = has("second", F.ascii(letter(step))) & has("third", F.ascii(letter(step + 1)))
+        fits = has("second", letter(step)) & has("third", letter(step + 1))
         if longer is not None:
             fits &= has("size", F.length("word") + longer)
         edits = F.col("edits") if longer is None else F.lit(1)
@@ -160,7 +162,8 @@ def near_words(words: DataFrame, max_walk: int = MAX_WALK) -> DataFrame:
     in the first half are found by walking the reversed words.  Words of one
     letter have no near words here.
     """
-    walked = words.where(F.length("word").between(2, max_walk)).select("word")
+    walked = words.where(F.length("word").between(2, max_walk)).select(F.monotonically_increasing_id().alias("id"), "word")
+    walked = written(walked, "spelling-walked")
     trie = written(_trie(walked, _first_depth(walked)), "spelling-trie")
     size = F.length("word")
     start = F.when(F.col("backward"), F.ceil(size / 2)).otherwise(F.floor(size / 2)).cast("int")
