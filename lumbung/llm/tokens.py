@@ -17,7 +17,7 @@ import xxhash
 # Rows are handled in pieces of about this many bytes, so that memory follows the piece and not the batch.
 PIECE_BYTES = 1 << 21
 # Words longer than this are digested one by one.
-LONG_WORD = 1 << 16
+LONG_WORD = 1 << 10
 
 _SPAN = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
