@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,27 +21,37 @@ from lumbung.llm.staging import written
 from lumbung.llm.tokens import LOWER, WHITESPACE, mix, pieces, utf8, word_digests, word_spans
 
 # Text bytes of a chunk (a longer document is a chunk of its own) and tokens behind one part of a count table.
-CHUNK_BYTES = 1 << 24
-PART_TOKENS = 1 << 22
+CHUNK_BYTES = 8 << 20
+PART_TOKENS = 1 << 21
 # Counts up to this one are discounted.
 DISCOUNTED = 5
 
 _END, _BEGIN = np.uint64(1), np.uint64(2)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 CHUNKS = "chunk bigint, n_tokens bigint, sizes binary, trained binary, words binary, tokens binary"
-ASKED = "chunk bigint, part int, keys binary, first binary, second binary"
+ASKED = "chunk bigint, part int, keys binary, given binary"
 COUNTED = "chunk bigint, level int, part int, first binary, second binary, types bigint, total bigint, seen array<bigint>"
 HISTORIES = "chunk bigint, level int, part int, first binary, second binary"
 
 
-def _pack(keys: np.ndarray) -> bytes:
-    """Sorted 64-bit numbers as differences, byte by byte, which compresses well."""
-    return np.ascontiguousarray(np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T).tobytes()
+def _pack(values: np.ndarray) -> bytes:
+    """An array compressed byte by byte: all first bytes, then all second bytes and so on."""
+    planes = np.ascontiguousarray(np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T)
+    return zstandard.compress(planes.tobytes(), 1)
 
 
-def _unpack(data: bytes) -> np.ndarray:
-    steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64)
-    return np.cumsum(steps.ravel(), dtype=np.uint64)
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def _pack_keys(keys: np.ndarray) -> bytes:
+    """Sorted digests as their differences, which are smaller."""
+    return _pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpack_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(data, np.uint64), dtype=np.uint64)
 
 
 def _chunks(docs: DataFrame, id_type: str) -> DataFrame:
@@ -48,9 +59,13 @@ def _chunks(docs: DataFrame, id_type: str) -> DataFrame:
 
     def chunk(number: int, held: list) -> pa.RecordBatch:
         ids, trained, sizes, digests = zip(*held)
-        words, tokens = np.unique(np.concatenate(digests), return_inverse=True)
-        values = np.concatenate(sizes).astype(np.uint32), np.concatenate(trained), words, tokens.astype(np.uint32)
-        columns = [pa.array([v.tobytes()], pa.binary()) for v in values]
+        words, tokens, counts = np.unique(np.concatenate(digests), return_inverse=True, return_counts=True)
+        # Common words get small numbers, which compress better.
+        order = np.argsort(-counts, kind="stable")
+        rank = np.empty(len(order), np.uint32)
+        rank[order] = np.arange(len(order))
+        values = [_pack(v) for v in (np.concatenate(sizes).astype(np.uint32), np.concatenate(trained), words[order], rank[tokens])]
+        columns = [pa.array([v], pa.binary()) for v in values]
         listed = pa.concat_arrays(ids)
         listed = pa.ListArray.from_arrays(pa.array([0, len(listed)], pa.int32()), listed)
         numbers = [pa.array([number], pa.int64()), pa.array([len(tokens)], pa.int64())]
@@ -80,9 +95,9 @@ class _Chunk:
     """The tokens of a chunk and their n-grams, as digests."""
 
     def __init__(self, row: dict):
-        self.sizes = np.frombuffer(row["sizes"], np.uint32).astype(np.int64)
-        self.trained = np.repeat(np.frombuffer(row["trained"], bool), self.sizes)
-        self.words = np.frombuffer(row["words"], np.uint64)[np.frombuffer(row["tokens"], np.uint32)]
+        self.sizes = _unpack(row["sizes"], np.uint32).astype(np.int64)
+        self.trained = np.repeat(_unpack(row["trained"], bool), self.sizes)
+        self.words = _unpack(row["words"], np.uint64)[_unpack(row["tokens"], np.uint32)]
         self.place = np.arange(len(self.words)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
 
     def histories(self, level: int) -> np.ndarray:
@@ -98,14 +113,14 @@ class _Chunk:
         return mix(self.histories(level) * _FACTOR + self.words)
 
 
-def _by_part(chunk: int, parts: int, keys: np.ndarray, first: np.ndarray, second: np.ndarray) -> list[tuple]:
+def _by_part(chunk: int, parts: int, keys: np.ndarray, values: np.ndarray) -> list[tuple]:
     """One row for each part of a table asked; a part owns a range of the sorted digests."""
     width = (1 << 64) // parts + 1
     cuts = np.searchsorted(keys, np.array([width * i for i in range(1, parts)], np.uint64))
     rows = []
     for part, (a, b) in enumerate(zip([0, *cuts], [*cuts, len(keys)])):
         if a < b:
-            rows.append((chunk, part, _pack(keys[a:b]), first[a:b].tobytes(), second[a:b].tobytes()))
+            rows.append((chunk, part, _pack_keys(keys[a:b]), _pack(values[a:b])))
     return rows
 
 
@@ -113,7 +128,10 @@ def _as_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(schema.types)], schema=schema)
 
 
-_ASKED = pa.schema([("chunk", pa.int64()), ("part", pa.int32()), ("keys", pa.binary()), ("first", pa.binary()), ("second", pa.binary())])
+_ASKED = pa.schema([("chunk", pa.int64()), ("part", pa.int32()), ("keys", pa.binary()), ("given", pa.binary())])
+
+# What a chunk adds to a history: discounted counts, lower-level probabilities and counts of the words seen after it.
+_GIVEN = np.dtype([("kept", np.float64), ("lower", np.float64), ("counts", np.float64)])
 
 
 def _counts(chunks: DataFrame, level: int, parts: int) -> DataFrame:
@@ -125,26 +143,25 @@ def _counts(chunks: DataFrame, level: int, parts: int) -> DataFrame:
     """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                chunk = _Chunk(row)
-                keys, inverse = np.unique(chunk.grams(level), return_inverse=True)
-                seen = np.bincount(inverse[chunk.trained], minlength=len(keys)).astype(np.uint32)
-                yield _as_batch(_by_part(row["chunk"], parts, keys, seen, seen[:0]), _ASKED)
+        for row in (batch.slice(i, 1).to_pylist()[0] for batch in batches for i in range(batch.num_rows)):
+            chunk = _Chunk(row)
+            keys, inverse = np.unique(chunk.grams(level), return_inverse=True)
+            seen = np.bincount(inverse[chunk.trained], minlength=len(keys)).astype(np.uint32)
+            yield _as_batch(_by_part(row["chunk"], parts, keys, seen), _ASKED)
 
     def answer(asked: pa.Table) -> pa.Table:
         asked = asked.sort_by("chunk")
-        keys = [_unpack(k.as_buffer()) for k in asked.column("keys")]
+        keys = [_unpack_keys(k.as_py()) for k in asked.column("keys")]
         cuts = np.cumsum([len(k) for k in keys])[:-1]
-        seen = np.concatenate([np.frombuffer(s.as_buffer(), np.uint32) for s in asked.column("first")])
+        seen = np.concatenate([_unpack(s.as_py(), np.uint32) for s in asked.column("given")])
         _, inverse = np.unique(np.concatenate(keys), return_inverse=True)
         counts = np.bincount(inverse, seen).astype(np.int64)
         trained = np.flatnonzero(seen)
         speaks = np.zeros(len(seen), bool)
         speaks[trained[np.unique(inverse[trained], return_index=True)[1]]] = True
         times = np.bincount(counts[counts <= DISCOUNTED + 1], minlength=DISCOUNTED + 2)[1:]
-        answers = [c.astype(np.uint64).tobytes() for c in np.split(counts[inverse], cuts)]
-        spoken = [np.packbits(s).tobytes() for s in np.split(speaks, cuts)]
+        answers = [_pack(c) for c in np.split(counts[inverse], cuts)]
+        spoken = [_pack(s) for s in np.split(speaks, cuts)]
         n, rest = len(keys), [None] * (len(keys) - 1)
         levels, types = pa.array([level] * n, pa.int32()), pa.array([int(np.count_nonzero(counts)), *rest], pa.int64())
         columns = [asked.column("chunk"), levels, asked.column("part"), pa.array(answers, pa.binary()), pa.array(spoken, pa.binary())]
@@ -182,14 +199,18 @@ class _Model:
         self.figures = figures
         self.answers = answers.sort_by([("level", "ascending"), ("part", "ascending")]).to_pylist()
 
-    def _rows(self, level: int, counts: bool) -> list[dict]:
-        return [a for a in self.answers if a["level"] == (level if counts else -level)]
+    def _column(self, level: int, name: str, kind: type) -> np.ndarray:
+        return np.concatenate([_unpack(a[name], kind) for a in self.answers if a["level"] == level])
 
     def counts(self, level: int) -> np.ndarray:
-        return np.concatenate([np.frombuffer(a["first"], np.uint64) for a in self._rows(level, True)]).astype(np.int64)
+        return self._column(level, "first", np.int64)
 
     def speaks(self, level: int) -> np.ndarray:
-        return np.concatenate([np.unpackbits(np.frombuffer(a["second"], np.uint8), count=len(a["first"]) // 8) for a in self._rows(level, True)])
+        return self._column(level, "second", bool)
+
+    def histories(self, level: int) -> tuple[np.ndarray, np.ndarray]:
+        """The total and the backoff weight of each distinct history."""
+        return self._column(-level, "first", np.float64), self._column(-level, "second", np.float64)
 
     def discounted(self, level: int, counts: np.ndarray) -> np.ndarray:
         return counts * self.figures[level - 1]["factors"][np.minimum(counts, DISCOUNTED + 1)]
@@ -204,10 +225,9 @@ class _Model:
             return found[inverse]
         lower = self.probabilities(chunk, level - 1)
         _, history = np.unique(chunk.histories(level), return_inverse=True)
-        wholes = np.concatenate([np.frombuffer(a["first"], np.float64) for a in self._rows(level, False)])[history]
-        backoff = np.concatenate([np.frombuffer(a["second"], np.float64) for a in self._rows(level, False)])[history]
+        wholes, weights = self.histories(level)
         seen = self.discounted(level, counts)[inverse]
-        return np.where(seen > 0, seen / np.maximum(wholes, 1), backoff * lower)
+        return np.where(seen > 0, seen / np.maximum(wholes[history], 1), weights[history] * lower)
 
 
 def _backoff_weights(chunks: DataFrame, answers: DataFrame, figures: list[dict], level: int, parts: int) -> DataFrame:
@@ -227,22 +247,23 @@ def _backoff_weights(chunks: DataFrame, answers: DataFrame, figures: list[dict],
         at = history[example[speaks]]
         lower = model.probabilities(chunk, level - 1)[example[speaks]]
         counts = model.counts(level)[speaks]
-        given = np.bincount(at, model.discounted(level, counts), len(keys)), np.bincount(at, lower, len(keys)), np.bincount(at, counts, len(keys))
-        # Discounted count, lower-level probability and count, side by side.
-        return pa.Table.from_batches([_as_batch(_by_part(row["chunk"], parts, keys, np.stack(given, 1), keys[:0]), _ASKED)])
+        given = np.zeros(len(keys), _GIVEN)
+        for name, values in zip(_GIVEN.names, (model.discounted(level, counts), lower, counts)):
+            given[name] = np.bincount(at, values, len(keys))
+        return pa.Table.from_batches([_as_batch(_by_part(row["chunk"], parts, keys, given), _ASKED)])
 
     def answer(asked: pa.Table) -> pa.Table:
         asked = asked.sort_by("chunk")
-        keys = [_unpack(k.as_buffer()) for k in asked.column("keys")]
+        keys = [_unpack_keys(k.as_py()) for k in asked.column("keys")]
         cuts = np.cumsum([len(k) for k in keys])[:-1]
-        given = np.concatenate([np.frombuffer(s.as_buffer(), np.float64).reshape(-1, 3) for s in asked.column("first")])
+        given = np.concatenate([_unpack(s.as_py(), _GIVEN) for s in asked.column("given")])
         _, inverse = np.unique(np.concatenate(keys), return_inverse=True)
-        kept, lower, counts = (np.bincount(inverse, given[:, i]) for i in range(3))
+        kept, lower, counts = (np.bincount(inverse, given[name]) for name in _GIVEN.names)
         # Where no count was discounted, one more unseen word is assumed.
         whole = np.where(counts - kept < 1e-9 * counts, counts + 1, counts)
         weights = np.where(counts > 0, (1 - kept / np.maximum(whole, 1)) / np.maximum(1 - lower, 1e-300), 1.0)
         columns = [asked.column("chunk"), pa.array([-level] * len(keys), pa.int32()), asked.column("part")]
-        columns += [pa.array([v.tobytes() for v in np.split(values[inverse], cuts)], pa.binary()) for values in (whole, weights)]
+        columns += [pa.array([_pack(v) for v in np.split(values[inverse], cuts)], pa.binary()) for values in (whole, weights)]
         return pa.table(columns, ["chunk", "level", "part", "first", "second"])
 
     asked = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(ask, ASKED)
