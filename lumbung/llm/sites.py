@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 from lumbung.llm import tokens
 from lumbung.llm.quality import measure_texts
 from lumbung.llm.staging import written
+from lumbung.llm.training import labelled_texts
 
-# Labelled documents used for training, at most about this many.
-TRAINING_DOCS = 50_000
 # Documents that a parent's rate counts as, at least, against a site's own.
 MIN_PRIOR_DOCS = 10.0
 RIDGE = 1.0
@@ -45,17 +44,15 @@ def text_features(column: pa.Array) -> np.ndarray:
 
 
 def train_text_classifier(labelled: DataFrame, text_col: str, label_col: str) -> np.ndarray:
-    """Weights (intercept first) of a ridge logistic regression on rows with a 0/1 label; NULLs are not used."""
+    """Weights (intercept first) of a ridge logistic regression on a bounded sample with 0/1 labels; NULLs are not used."""
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("good")).dropna()
-    share = min(1.0, TRAINING_DOCS / max(1, rows.count()))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             table = pa.FixedSizeListArray.from_arrays(pa.array(text_features(batch.column("text")).ravel()), 9).cast(pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([table, batch.column("good")], ["x", "good"])
 
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-    points = sample.mapInArrow(features, "x array<double>, good int").toArrow()
+    points = rows.mapInArrow(features, "x array<double>, good int").toArrow()
     x = np.array(points["x"].to_pylist(), float).reshape(-1, 9)
     design, y = np.column_stack([np.ones(len(x)), x]), points["good"].to_numpy() > 0
     weights, ridge = np.zeros(10), RIDGE * np.eye(10)
@@ -126,6 +123,6 @@ def document_sites(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     labels = spark.read.parquet(f"{source_dir}/labels.parquet").where(~held_out).select("doc_id", "quality")
-    weights = train_text_classifier(docs.select("doc_id", "text").join(labels, "doc_id"), "text", "quality")
+    weights = train_text_classifier(labelled_texts(docs, labels, "text", "doc_id", "quality"), "text", "quality")
     found = score_quality(docs, "text", "source", "lang", "doc_id", weights)
     return found.withColumn("held_out", held_out)

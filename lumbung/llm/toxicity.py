@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 
 from lumbung.llm import tokens
 from lumbung.llm.staging import written
+from lumbung.llm.training import labelled_texts
 
-# Labelled documents used for training, at most about this many.
-TRAINING_DOCS = 50_000
 # The Dirichlet prior: this many words drawn from the whole sample's distribution, and a part of each word.
 PRIOR_WORDS = 1000.0
 PRIOR_EACH = 0.5
@@ -110,12 +109,11 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 def train_toxicity_model(labelled: DataFrame, text_col: str, label_col: str) -> ToxicityModel:
     """Learn word scores and calibration from rows with a 0/1 label; rows with a NULL are not used.
 
-    At most about ``TRAINING_DOCS`` rows are used, chosen by a hash of the text.
+    ``labelled`` is a bounded sample, because it is kept for two passes.
     Without both labels the model scores every text alike.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")).dropna()
-    share = min(1.0, TRAINING_DOCS / max(1, rows.count()))
-    sample = written(rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000), "toxicity-sample")
+    sample = written(rows, "toxicity-sample")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,6 +183,6 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     labels = spark.read.parquet(f"{source_dir}/labels.parquet").where(~held_out).select("doc_id", "toxic")
-    model = train_toxicity_model(docs.select("doc_id", "text").join(labels, "doc_id"), "text", "toxic")
+    model = train_toxicity_model(labelled_texts(docs, labels, "text", "doc_id", "toxic"), "text", "toxic")
     found = score_toxicity(docs, "text", "doc_id", model)
     return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
