@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lumbung.plans import kpi, reports
 from lumbung.plans import warehouse as W
-from lumbung.sources.csv_files import write_csv
+from lumbung.sources.schemas import WAREHOUSE_SCHEMAS
+from lumbung.sources.sql_dump import restore_tables
 from lumbung.sources.store import TableStore, source_fingerprint, work_dir
 from lumbung.sources.tables import SourceTables
 
@@ -105,9 +106,8 @@ def grade_warehouse(spark: SparkSession, source_dir: str) -> W.Warehouse:
 
 def _exported(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """The KPI called ``name``, also written as an ordered CSV file with a header into a fresh folder."""
-    result = kpi.KPI_FILES[name](grade_warehouse(spark, source_dir))
-    write_csv(result, f"{work_dir(spark, 'kpi-files', source_dir)}/{uuid.uuid4().hex}/{name}")
-    return result
+    folder = f"{work_dir(spark, 'kpi-files', source_dir)}/{uuid.uuid4().hex}"
+    return kpi.export_kpi(grade_warehouse(spark, source_dir), name, folder)
 
 
 def kpi_on_time_ratio_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -126,6 +126,18 @@ def kpi_accreditation_vs_gpa_job(spark: SparkSession, source_dir: str) -> DataFr
     return _exported(spark, source_dir, "kpi4_korelasi_akreditasi_ipk")
 
 
+def kpis_from_dump(spark: SparkSession, dump: str, folder: str) -> DataFrame:
+    """Restore the warehouse in ``folder`` from the dump's INSERT lines and return the measures of the four KPIs.
+
+    Unreadable INSERT lines go to the table ``baris_rusak`` with their line
+    numbers, and every KPI is also written as a CSV file.
+    """
+    store = TableStore(spark, f"{folder.rstrip('/')}/warehouse")
+    store.publish("baris_rusak", restore_tables(spark, dump, WAREHOUSE_SCHEMAS, store))
+    wh = W.Warehouse(store)
+    return kpi.kpi_measures({name: kpi.export_kpi(wh, name, f"{folder.rstrip('/')}/kpi") for name in kpi.KPI_FILES})
+
+
 def approx_kpi_on_time_ratio_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return kpi.approx_kpi_on_time_ratio(grade_warehouse(spark, source_dir))
 

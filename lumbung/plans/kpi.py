@@ -215,6 +215,47 @@ KPI_FILES = {
 }
 
 
+# Text columns that name a row of each KPI; the other columns are its measures.
+KPI_GROUPS = {
+    "kpi1_rasio_kelulusan": ["nama_prodi", "jenjang", "tahun_akademik"],
+    "kpi2_tren_ipk": ["tahun_akademik", "label_semester", "periode_label"],
+    "kpi3_korelasi_ump_ipk": ["nama_provinsi", "kategori_ekonomi"],
+    "kpi4_korelasi_akreditasi_ipk": ["akreditasi_sma", "nama_prodi"],
+}
+
+
+def export_kpi(wh: Mapping[str, DataFrame], name: str, out_dir: str) -> DataFrame:
+    """The KPI called ``name``, computed once and written to ``out_dir`` as an ordered CSV file with a header.
+
+    The result is kept as a small Parquet table beside the CSV file and read
+    back from it, in order, so that later uses do not read the facts again.
+    """
+    result = KPI_FILES[name](wh)
+    kept = f"{out_dir.rstrip('/')}/{name}-tabel"
+    placed = result.withColumn("_place", F.monotonically_increasing_id())
+    placed.repartition(1).sortWithinPartitions("_place").drop("_place").write.parquet(kept)
+    table = result.sparkSession.read.schema(result.schema).parquet(kept)
+    write_csv(table, f"{out_dir.rstrip('/')}/{name}")
+    return table
+
+
+def kpi_measures(results: Mapping[str, DataFrame]) -> DataFrame:
+    """KPI results in long form: ``kpi``, up to three group names, ``ukuran`` (the measure) and ``nilai``, NULLs kept."""
+    parts = []
+    for name, table in results.items():
+        groups = KPI_GROUPS[name]
+        measures = [c for c in table.columns if c not in groups]
+        named = [F.col(c).cast("string") for c in groups] + [F.lit(None).cast("string")] * (3 - len(groups))
+        pairs = F.array(*(F.struct(F.lit(c).alias("ukuran"), F.col(c).cast("double").alias("nilai")) for c in measures))
+        parts.append(table.select(
+            F.lit(name.split("_")[0]).alias("kpi"), *(c.alias(f"kelompok_{i}") for i, c in enumerate(named, 1)), F.inline(pairs)
+        ))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def run_kpi_exports(spark: SparkSession, wh: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
     """Write the four KPIs as ordered, headered UTF-8 CSV files and report row counts.
 
