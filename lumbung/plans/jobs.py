@@ -182,3 +182,9 @@ def report_gpa_by_accreditation_job(spark: SparkSession, source_dir: str) -> Dat
 
 def report_gpa_matrix_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.report_gpa_matrix(kpi.kpi_accreditation_vs_gpa(grade_warehouse(spark, source_dir)))
+
+
+def kpi_report_labels_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    folder = f"{work_dir(spark, 'kpi-files', source_dir)}/{uuid.uuid4().hex}"
+    wh = grade_warehouse(spark, source_dir)
+    return reports.kpi_report_labels(*(kpi.export_kpi(wh, name, folder) for name in kpi.KPI_FILES))

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lumbung.functions.columns import WAGE_BAND_ORDER
+from lumbung.functions.columns import WAGE_BAND_ORDER, format_metric
 from lumbung.functions.rounding import double_half_up
 from lumbung.plans.kpi import (
     KPI_ACCREDITATION_VS_GPA_SQL,
@@ -150,6 +150,38 @@ def report_gpa_matrix_pivot(kpi4: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL
 
+ACCREDITATION_CAPTIONS = {"A": "Akreditasi A", "B": "Akreditasi B", "C": "Akreditasi C", "TT": "Tidak Terakreditasi"}
+
+
+def kpi_report_labels(kpi1: DataFrame, kpi2: DataFrame, kpi3: DataFrame, kpi4: DataFrame) -> DataFrame:
+    """Every figure printed on the KPI charts as display text: ``grafik``, ``baris``, ``kolom`` and ``label``.
+
+    Means are rounded once, half-up, from their unrounded values; missing values
+    give no row.
+    """
+    def labels(report: DataFrame, chart: str, row: Column, value: str, digits: int, column=F.lit(""), before="", after="") -> DataFrame:
+        text = F.concat(F.lit(before), format_metric(value, digits), F.lit(after))
+        shown = report.where(F.col(value).isNotNull())
+        return shown.select(F.lit(chart).alias("grafik"), row.cast("string").alias("baris"), column.alias("kolom"), text.alias("label"))
+
+    gpa, share, yearly, matrix = "rata_rata_ipk", "rasio_tepat_waktu_pct", report_gpa_by_year(kpi2), report_gpa_matrix(kpi4)
+    caption = F.coalesce(*(F.when(F.col("akreditasi_sma") == code, F.lit(text)) for code, text in ACCREDITATION_CAPTIONS.items()))
+    parts = [
+        labels(report_on_time_by_programme(kpi1), "kpi1_prodi", F.col("nama_prodi"), share, 1, after="%"),
+        labels(report_on_time_by_year(kpi1), "kpi1_tahun", F.col("tahun_akademik"), share, 1, after="%"),
+        labels(yearly, "kpi2_tahun", F.col("tahun_akademik"), gpa, 3),
+        labels(yearly.limit(1), "kpi2_rata_rata", F.lit(""), "rata_rata_keseluruhan", 3, before="Rata-rata: "),
+        labels(report_wage_gpa_fit(kpi3).where("titik = 0"), "kpi3_korelasi", F.lit(""), "korelasi_r", 3, before="Korelasi r = "),
+        labels(report_gpa_by_wage_band(kpi3), "kpi3_kategori", F.col("kategori_ekonomi"), gpa, 3),
+        labels(report_gpa_by_accreditation(kpi4), "kpi4_akreditasi", F.col("akreditasi_sma"), gpa, 3),
+        labels(matrix, "kpi4_matriks", caption, gpa, 2, column=F.col("nama_prodi")),
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 REPORT_ON_TIME_BY_PROGRAMME_SQL = f"""
 WITH k AS ({KPI_ON_TIME_RATIO_SQL})
 SELECT nama_prodi, avg(rasio_tepat_waktu_pct) AS rasio_tepat_waktu_pct FROM k GROUP BY 1 ORDER BY 2, 1
@@ -208,3 +240,21 @@ FROM ({_ACCREDITATION_DOMAIN}) d CROSS JOIN names n
 LEFT JOIN cells c ON c.akreditasi_sma = d.akreditasi_sma AND c.nama_prodi IS NOT DISTINCT FROM n.nama_prodi
 ORDER BY urutan, n.nama_prodi
 """
+
+_LABEL_PARTS = [
+    (REPORT_ON_TIME_BY_PROGRAMME_SQL, "'kpi1_prodi', nama_prodi, ''", "", "rasio_tepat_waktu_pct", 1, "%", "true"),
+    (REPORT_ON_TIME_BY_YEAR_SQL, "'kpi1_tahun', CAST(tahun_akademik AS VARCHAR), ''", "", "rasio_tepat_waktu_pct", 1, "%", "true"),
+    (REPORT_GPA_BY_YEAR_SQL, "'kpi2_tahun', CAST(tahun_akademik AS VARCHAR), ''", "", "rata_rata_ipk", 3, "", "true"),
+    (REPORT_GPA_BY_YEAR_SQL, "DISTINCT 'kpi2_rata_rata', '', ''", "Rata-rata: ", "rata_rata_keseluruhan", 3, "", "true"),
+    (REPORT_WAGE_GPA_FIT_SQL, "'kpi3_korelasi', '', ''", "Korelasi r = ", "korelasi_r", 3, "", "titik = 0"),
+    (REPORT_GPA_BY_WAGE_BAND_SQL, "'kpi3_kategori', kategori_ekonomi, ''", "", "rata_rata_ipk", 3, "", "true"),
+    (REPORT_GPA_BY_ACCREDITATION_SQL, "'kpi4_akreditasi', akreditasi_sma, ''", "", "rata_rata_ipk", 3, "", "true"),
+    (REPORT_GPA_MATRIX_SQL, "'kpi4_matriks', CASE akreditasi_sma WHEN 'TT' THEN 'Tidak Terakreditasi' ELSE 'Akreditasi ' || akreditasi_sma END, nama_prodi",
+     "", "rata_rata_ipk", 2, "", "true"),
+]
+KPI_REPORT_LABELS_SQL = "SELECT * FROM (" + ") UNION ALL SELECT * FROM (".join(
+    f"SELECT {names}, '{before}' || CAST(CAST(CAST({value} AS DECIMAL(30, 10)) AS DECIMAL(30, {digits})) AS VARCHAR) || '{after}' "
+    f"FROM ({sql}) WHERE {value} IS NOT NULL AND {where}"
+    for sql, names, before, value, digits, after, where in _LABEL_PARTS
+) + ")"
+KPI_REPORT_LABELS_SQL = f"WITH l(grafik, baris, kolom, label) AS ({KPI_REPORT_LABELS_SQL}) SELECT * FROM l"
