@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumbung.llm.components import connected_components
-from lumbung.llm.staging import written
+from lumbung.llm.staging import unused_name, written
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -232,10 +232,11 @@ def keep_one_per_group(
     """
     place = F.struct(F.col(id_col).isNull().alias("blank"), F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("at"))
     # Written, because the numbers of the rows may differ when they are computed again.
-    rows = written(docs.withColumn("_row", place), "numbered-rows")
-    groups = simhash_groups(rows, text_col, "_row", shingle_words, max_bits)
-    gone = groups.where(F.col("_row") != F.col("component_id")).select(F.col("_row.at").alias("_gone"))
-    return rows.join(gone, F.col("_row.at") == F.col("_gone"), "left_anti").drop("_row")
+    row, copy = unused_name(docs, "_row"), unused_name(docs, "_copy")
+    rows = written(docs.withColumn(row, place), "numbered-rows")
+    groups = simhash_groups(rows, text_col, row, shingle_words, max_bits)
+    gone = groups.where(F.col(row) != F.col("component_id")).select(F.col(f"{row}.at").alias(copy))
+    return rows.join(gone, F.col(f"{row}.at") == F.col(copy), "left_anti").drop(row)
 
 
 def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -76,24 +76,36 @@ def test_every_near_fingerprint_is_reached(spark):
     assert {frozenset((r["a"] % 2**64, r["b"] % 2**64)) for r in links} == {frozenset(p) for p in pairs}
 
 
-def test_repeated_lines_match_brute_force(docs, empty, rows):
+def test_repeated_lines_match_brute_force(spark, docs, empty, rows):
+    rng = random.Random(7)
+    vocabulary = words(6, 60)
+    lots = ["\n".join(" ".join(rng.choices(vocabulary, k=rng.randint(3, 9))) for _ in range(20)) for _ in range(25)]
+    more = [(20 + i, t, None, None, None, None) for i, t in enumerate(lots)]
     seen, expected = [], {}
-    for i, text, *_ in sorted(set(rows), key=lambda r: (r[0] is not None, r[0])):
+    for i, text, *_ in sorted({*rows, *more}, key=lambda r: (r[0] is not None, r[0])):
         kept = []
         for line in (text or "").split("\n"):
             w = line.split()
-            own = {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
-            if not own or not any(len(own & s) >= 0.8 * len(own | s) - 1e-9 for s in seen):
+            own = set(w)
+            alike = any(w == v or min(len(w), len(v)) >= 5 and len(own & s) >= 0.8 * len(own | s) - 1e-9 for v, s in seen)
+            if not w or not alike:
                 kept.append(line)
-            if own:
-                seen.append(own)
+            if w:
+                seen.append((w, own))
         expected[i] = None if text is None else "\n".join(kept)
-    found = lines.remove_repeated_lines(docs, "text", "doc_id")
+    found = lines.remove_repeated_lines(docs.union(spark.createDataFrame(more, FORM)), "text", "doc_id")
     assert found.columns == [*docs.columns, "lines_removed"]
     assert {r["doc_id"]: r["text"] for r in found.collect()} == expected
     assert lines.remove_repeated_lines(empty, "text", "doc_id").count() == 0
 
 
+def test_one_changed_word_does_not_hide_a_near_copy(spark):
+    a = words(1, 30)
+    made = [(0, " ".join(a), 5, 6), (1, " ".join([*a[:15], "changed", *a[16:]]), 5, 6), (2, " ".join([*a[:20], *words(9, 10)]), 5, 6)]
+    found = lines.remove_repeated_lines(spark.createDataFrame(made, "id int, text string, _gone int, _key int"), "text", "id")
+    assert sorted(map(tuple, found.collect())) == [(*made[0], 0), (1, "", 5, 6, 1), (*made[2], 0)]
+
+
 def test_short_lines_go_only_as_exact_repeats(spark):
     texts = ["All rights reserved.\nfirst", "second\n\n All  rights reserved. ", "All rights\nall rights reserved.", "first\nfirst"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
