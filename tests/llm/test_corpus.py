@@ -99,6 +99,17 @@ def test_repeated_lines_match_brute_force(spark, docs, empty, rows):
     assert lines.remove_repeated_lines(empty, "text", "doc_id").count() == 0
 
 
+def test_very_common_words_lose_no_match(spark, monkeypatch):
+    monkeypatch.setattr(lines, "HEAD", 2)
+    monkeypatch.setattr(lines, "BLOCK_ROWS", 5)
+    rng = random.Random(3)
+    made = [(i, " ".join(rng.sample("a b c d e f g h i j k l".split(), 8))) for i in range(60)]
+    gone = {i for i, t in made if any(len({*t.split()} & {*s.split()}) >= 8 for _, s in made[:i])}
+    gone |= {i for i, t in made if any(t == s for _, s in made[:i])}
+    met = lines.remove_repeated_lines(spark.createDataFrame(made, "id int, text string"), "text", "id", similarity=0.95)
+    assert {r["id"] for r in met.where("lines_removed = 1").collect()} == gone and gone
+
+
 def test_one_changed_word_does_not_hide_a_near_copy(spark):
     a = words(1, 30)
     made = [(0, " ".join(a), 5, 6), (1, " ".join([*a[:15], "changed", *a[16:]]), 5, 6), (2, " ".join([*a[:20], *words(9, 10)]), 5, 6)]
