@@ -12,13 +12,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumbung.llm.staging import written
-from lumbung.llm.tokens import LOWER, WHITESPACE, mix, pieces, utf8, word_digests, word_spans
+from lumbung.llm.tokens import LOWER, WHITESPACE, mix, pack, pieces, unpack, utf8, word_digests, word_spans
 
 # Text bytes of a chunk (a longer document is a chunk of its own) and tokens behind one part of a count table.
 CHUNK_BYTES = 8 << 20
@@ -34,24 +33,13 @@ COUNTED = "chunk bigint, level int, part int, first binary, second binary, types
 HISTORIES = "chunk bigint, level int, part int, first binary, second binary"
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """An array compressed byte by byte: all first bytes, then all second bytes and so on."""
-    planes = np.ascontiguousarray(np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T)
-    return zstandard.compress(planes.tobytes(), 1)
-
-
-def _unpack(data: bytes, kind: type) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
-    return np.ascontiguousarray(planes.T).view(kind).ravel()
-
-
 def _pack_keys(keys: np.ndarray) -> bytes:
     """Sorted digests as their differences, which are smaller."""
-    return _pack(np.diff(keys, prepend=np.uint64(0)))
+    return pack(np.diff(keys, prepend=np.uint64(0)))
 
 
 def _unpack_keys(data: bytes) -> np.ndarray:
-    return np.cumsum(_unpack(data, np.uint64), dtype=np.uint64)
+    return np.cumsum(unpack(data, np.uint64), dtype=np.uint64)
 
 
 def _chunks(docs: DataFrame, id_type: str) -> DataFrame:
@@ -64,7 +52,7 @@ def _chunks(docs: DataFrame, id_type: str) -> DataFrame:
         order = np.argsort(-counts, kind="stable")
         rank = np.empty(len(order), np.uint32)
         rank[order] = np.arange(len(order))
-        values = [_pack(v) for v in (np.concatenate(sizes).astype(np.uint32), np.concatenate(trained), words[order], rank[tokens])]
+        values = [pack(v) for v in (np.concatenate(sizes).astype(np.uint32), np.concatenate(trained), words[order], rank[tokens])]
         columns = [pa.array([v], pa.binary()) for v in values]
         listed = pa.concat_arrays(ids)
         listed = pa.ListArray.from_arrays(pa.array([0, len(listed)], pa.int32()), listed)
@@ -95,9 +83,9 @@ class _Chunk:
     """The tokens of a chunk and their n-grams, as digests."""
 
     def __init__(self, row: dict):
-        self.sizes = _unpack(row["sizes"], np.uint32).astype(np.int64)
-        self.trained = np.repeat(_unpack(row["trained"], bool), self.sizes)
-        self.words = _unpack(row["words"], np.uint64)[_unpack(row["tokens"], np.uint32)]
+        self.sizes = unpack(row["sizes"], np.uint32).astype(np.int64)
+        self.trained = np.repeat(unpack(row["trained"], bool), self.sizes)
+        self.words = unpack(row["words"], np.uint64)[unpack(row["tokens"], np.uint32)]
         self.place = np.arange(len(self.words)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
 
     def histories(self, level: int) -> np.ndarray:
@@ -120,7 +108,7 @@ def _by_part(chunk: int, parts: int, keys: np.ndarray, values: np.ndarray) -> li
     rows = []
     for part, (a, b) in enumerate(zip([0, *cuts], [*cuts, len(keys)])):
         if a < b:
-            rows.append((chunk, part, _pack_keys(keys[a:b]), _pack(values[a:b])))
+            rows.append((chunk, part, _pack_keys(keys[a:b]), pack(values[a:b])))
     return rows
 
 
@@ -153,15 +141,15 @@ def _counts(chunks: DataFrame, level: int, parts: int) -> DataFrame:
         asked = asked.sort_by("chunk")
         keys = [_unpack_keys(k.as_py()) for k in asked.column("keys")]
         cuts = np.cumsum([len(k) for k in keys])[:-1]
-        seen = np.concatenate([_unpack(s.as_py(), np.uint32) for s in asked.column("given")])
+        seen = np.concatenate([unpack(s.as_py(), np.uint32) for s in asked.column("given")])
         _, inverse = np.unique(np.concatenate(keys), return_inverse=True)
         counts = np.bincount(inverse, seen).astype(np.int64)
         trained = np.flatnonzero(seen)
         speaks = np.zeros(len(seen), bool)
         speaks[trained[np.unique(inverse[trained], return_index=True)[1]]] = True
         times = np.bincount(counts[counts <= DISCOUNTED + 1], minlength=DISCOUNTED + 2)[1:]
-        answers = [_pack(c) for c in np.split(counts[inverse], cuts)]
-        spoken = [_pack(s) for s in np.split(speaks, cuts)]
+        answers = [pack(c) for c in np.split(counts[inverse], cuts)]
+        spoken = [pack(s) for s in np.split(speaks, cuts)]
         n, rest = len(keys), [None] * (len(keys) - 1)
         levels, types = pa.array([level] * n, pa.int32()), pa.array([int(np.count_nonzero(counts)), *rest], pa.int64())
         columns = [asked.column("chunk"), levels, asked.column("part"), pa.array(answers, pa.binary()), pa.array(spoken, pa.binary())]
@@ -200,7 +188,7 @@ class _Model:
         self.answers = answers.sort_by([("level", "ascending"), ("part", "ascending")]).to_pylist()
 
     def _column(self, level: int, name: str, kind: type) -> np.ndarray:
-        return np.concatenate([_unpack(a[name], kind) for a in self.answers if a["level"] == level])
+        return np.concatenate([unpack(a[name], kind) for a in self.answers if a["level"] == level])
 
     def counts(self, level: int) -> np.ndarray:
         return self._column(level, "first", np.int64)
@@ -256,14 +244,14 @@ def _backoff_weights(chunks: DataFrame, answers: DataFrame, figures: list[dict],
         asked = asked.sort_by("chunk")
         keys = [_unpack_keys(k.as_py()) for k in asked.column("keys")]
         cuts = np.cumsum([len(k) for k in keys])[:-1]
-        given = np.concatenate([_unpack(s.as_py(), _GIVEN) for s in asked.column("given")])
+        given = np.concatenate([unpack(s.as_py(), _GIVEN) for s in asked.column("given")])
         _, inverse = np.unique(np.concatenate(keys), return_inverse=True)
         kept, lower, counts = (np.bincount(inverse, given[name]) for name in _GIVEN.names)
         # Where no count was discounted, one more unseen word is assumed.
         whole = np.where(counts - kept < 1e-9 * counts, counts + 1, counts)
         weights = np.where(counts > 0, (1 - kept / np.maximum(whole, 1)) / np.maximum(1 - lower, 1e-300), 1.0)
         columns = [asked.column("chunk"), pa.array([-level] * len(keys), pa.int32()), asked.column("part")]
-        columns += [pa.array([_pack(v) for v in np.split(values[inverse], cuts)], pa.binary()) for values in (whole, weights)]
+        columns += [pa.array([pack(v) for v in np.split(values[inverse], cuts)], pa.binary()) for values in (whole, weights)]
         return pa.table(columns, ["chunk", "level", "part", "first", "second"])
 
     asked = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(ask, ASKED)

@@ -117,6 +117,31 @@ def test_one_changed_word_does_not_hide_a_near_copy(spark):
     assert sorted(map(tuple, found.collect())) == [(*made[0], 0), (1, "", 5, 6, 1), (*made[2], 0)]
 
 
+def test_near_copies_among_common_words_are_all_found(spark):
+    rng = random.Random(11)
+    common, rare = words(2, 40), words(5, 3000)
+    made = [rng.sample(common, 12) + rng.sample(rare, 18) for _ in range(150)]
+    for _ in range(250):
+        line = list(rng.choice(made))
+        for at in rng.sample(range(len(line)), rng.randint(1, 6)):
+            line[at] = rng.choice(rare)
+        made.append(line)
+    sets = [set(line) for line in made]
+    gone = {i for i, a in enumerate(sets) if any(len(a & b) >= 0.8 * len(a | b) - 1e-9 for b in sets[:i])}
+    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(made)], "id int, text string")
+    found = lines.remove_repeated_lines(docs, "text", "id").where("lines_removed = 1")
+    assert {r["id"] for r in found.collect()} == gone and gone
+
+
+def test_lines_that_share_single_words_are_not_paired(spark):
+    common, rare = words(2, 40), words(5, 3000)
+    rng = random.Random(12)
+    made = [(i, i, " ".join(rng.sample(common, 10) + rng.sample(rare, 20))) for i in range(300)]
+    keyed = spark.createDataFrame(made, "key bigint, id int, text string")
+    met = lines._meetings(keyed, 0.8).groupBy("part").applyInArrow(lambda t: lines._first_partners(t, 0.8, 8), "a bigint, b bigint")
+    assert met.count() == 0
+
+
 def test_short_lines_go_only_as_exact_repeats(spark):
     texts = ["All rights reserved.\nfirst", "second\n\n All  rights reserved. ", "All rights\nall rights reserved.", "first\nfirst"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
