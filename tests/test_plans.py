@@ -83,3 +83,17 @@ def test_term_filters_prune_fact_folders(spark, sf_small):
     year = wh["dim_waktu"].where(F.col("tahun_akademik") == 2020).select("sk_waktu")
     dynamic = _plan(wh["fact_kelulusan"].join(year, "sk_waktu"))
     assert "dynamicpruning" in dynamic.lower()
+
+
+def test_grades_are_moved_once_to_meet_their_enrolments(spark):
+    grades_read = spark.createDataFrame([(1, 10, "A "), (1, 10, "A "), (2, 10, "B "), (3, 11, None)], "id_nilai long, id_krs long, nilai_huruf string")
+    krs = spark.createDataFrame([(10, 5), (11, 6)], "id_krs long, id_mhs long")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = grades.grade_rows(grades_read, krs, ("id_mhs",))
+        assert sorted((r["id_nilai"], r["id_mhs"]) for r in rows.collect()) == [(1, 5), (2, 5), (3, 6)]
+        # One shuffle for the grades and one for the enrolments.
+        assert _plan(grades.grade_rows(grades_read, krs, ("id_mhs",))).count("Exchange hashpartitioning") == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
