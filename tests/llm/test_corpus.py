@@ -138,8 +138,32 @@ def test_lines_that_share_single_words_are_not_paired(spark):
     rng = random.Random(12)
     made = [(i, i, " ".join(rng.sample(common, 10) + rng.sample(rare, 20))) for i in range(300)]
     keyed = spark.createDataFrame(made, "key bigint, id int, text string")
-    met = lines._meetings(keyed, 0.8).groupBy("part").applyInArrow(lambda t: lines._first_partners(t, 0.8, 8), "a bigint, b bigint")
-    assert met.count() == 0
+    met = lines._meetings(keyed, 0.8, lines._order(keyed)).groupBy("part")
+    assert met.applyInArrow(lambda t: lines._first_partners(t, 0.8, 8), "a bigint, b bigint, open bigint").count() == 0
+
+
+def test_long_lines_that_share_two_neighbouring_words_are_not_paired(spark):
+    vocabulary, rng = [f"w{i}" for i in range(20_000)], random.Random(13)
+    made = [(i, i, " ".join(rng.sample(vocabulary, 120))) for i in range(400)]
+    keyed = spark.createDataFrame(made, "key bigint, id int, text string")
+    met = lines._meetings(keyed, 0.8, lines._order(keyed)).groupBy("part")
+    assert met.applyInArrow(lambda t: lines._first_partners(t, 0.8, 8), "a bigint, b bigint, open bigint").count() == 0
+
+
+def test_near_copies_of_long_lines_are_all_found(spark, monkeypatch):
+    monkeypatch.setattr(lines, "HEAD", 2)
+    vocabulary, rng = [f"w{i}" for i in range(500)], random.Random(14)
+    made = [rng.sample(vocabulary, rng.randint(36, 90)) for _ in range(20)]
+    for _ in range(200):
+        line = list(rng.choice(made[:20]))
+        for at in rng.sample(range(len(line)), rng.randint(1, len(line) // 7)):
+            line[at] = rng.choice(vocabulary)
+        made.append(line[rng.randint(0, len(line) // 12) :])
+    sets = [set(line) for line in made]
+    gone = {i for i, a in enumerate(sets) if any(len(a & b) >= 0.8 * len(a | b) - 1e-9 for b in sets[:i])}
+    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(made)], "id int, text string")
+    found = lines.remove_repeated_lines(docs, "text", "id").where("lines_removed = 1")
+    assert {r["id"] for r in found.collect()} == gone and gone
 
 
 def test_short_lines_go_only_as_exact_repeats(spark):
