@@ -80,17 +80,25 @@ def warehouse_reload_summary(spark: SparkSession, wh: Mapping[str, DataFrame]) -
     return out
 
 
+def load_in_turn(
+    spark: SparkSession,
+    loads: Sequence[tuple[dt.date, Mapping[str, DataFrame]]],
+    store: TableStore,
+    tables: Sequence[str] | None = None,
+) -> None:
+    """Run successive warehouse builds over one store, each load at its own as_of; with ``tables`` only of those."""
+    for position, (as_of, sources) in enumerate(loads):
+        run_ts = dt.datetime.combine(as_of, dt.time())
+        W.build_warehouse(spark, sources, store, as_of, run_ts, tag=f"load{position + 1}-{as_of}", tables=tables)
+
+
 def reload_warehouse(
     spark: SparkSession,
     loads: Sequence[tuple[dt.date, Mapping[str, DataFrame]]],
     store: TableStore,
 ) -> DataFrame:
-    """Run successive warehouse builds over one store (each load at its own as_of) and
-    summarise the tables after the last one."""
-    for position, (as_of, sources) in enumerate(loads):
-        W.build_warehouse(
-            spark, sources, store, as_of, dt.datetime.combine(as_of, dt.time()), tag=f"load{position + 1}-{as_of}"
-        )
+    """Run successive warehouse builds over one store and summarise the tables after the last one."""
+    load_in_turn(spark, loads, store)
     return warehouse_reload_summary(spark, W.Warehouse(store))
 
 
