@@ -10,7 +10,7 @@ import pytest
 
 from lumbung.plans import jobs, repair, severity
 from lumbung.plans.warehouse import Warehouse
-from lumbung.sources.store import TableStore
+from lumbung.sources.store import TableStore, list_children
 from lumbung.sources.tables import SourceTables
 from tests.compare import assert_same
 
@@ -85,3 +85,12 @@ def test_grading_severity_matches_a_direct_solution(spark, scratch):
     for r in found:
         points = [p for _, c, p in graded if c == r["id_mk"]]
         assert r["jumlah_nilai"] == len(points) and r["rata_bobot"] == pytest.approx(np.mean(points))
+
+
+def test_grading_severity_keeps_each_student_in_one_row(spark, scratch):
+    krs = spark.createDataFrame([(i, i % 4, i % 3) for i in range(24)], "id_krs long, id_mhs long, id_mk long")
+    grades = krs.selectExpr("id_krs AS id_nilai", "id_krs", "CAST(id_krs % 5 AS DECIMAL(3, 1)) AS bobot_nilai")
+    severity.course_grading_severity({"krs": krs, "nilai_mahasiswa": grades}, f"{scratch}/kept")
+    assert list_children(spark, f"{scratch}/kept") == ["students"]
+    kept = spark.read.parquet(f"{scratch}/kept/students").selectExpr("id_mhs", "size(courses) AS n")
+    assert sorted(map(tuple, kept.collect())) == [(0, 3), (1, 3), (2, 3), (3, 3)]
