@@ -61,9 +61,12 @@ def load_inferred_members(
     graded = W.distinct_grades(nilai_mahasiswa).select("id_nilai", "id_krs").join(bound, "id_krs").drop("id_krs")
     counts = []
     for fact, rows, source in (("fact_krs", bound, "id_krs"), ("fact_kelulusan", graded, "id_nilai")):
-        before = wh[fact].join(rows.withColumnRenamed(source, f"{source}_sumber"), f"{source}_sumber", "left")
+        # Only rows that had fallen back to member 1 can change, so all others stay where they are.
+        missed = F.coalesce(F.expr(" OR ".join(f"{k} = {W.MISSING_KEY}" for k in keys)), F.lit(False))
+        before = wh[fact].where(missed).join(rows.withColumnRenamed(source, f"{source}_sumber"), f"{source}_sumber", "left")
         changed = before.withColumns({k: F.coalesce(f"new_{k}", k) for k in keys})
-        store.publish(fact, conform(changed, WAREHOUSE_SCHEMAS[fact]))
+        kept = conform(wh[fact].where(~missed), WAREHOUSE_SCHEMAS[fact])
+        store.publish(fact, kept.unionByName(conform(changed, WAREHOUSE_SCHEMAS[fact])))
         held = F.inline(F.array(*(F.struct(F.lit(n).alias("dimensi"), F.col(f"new_{k}").alias("sk")) for n, k in zip(ENROLMENT_KEYS, keys))))
         counts.append(rows.select(held).where("sk IS NOT NULL").groupBy("dimensi", "sk").agg(F.count("*").alias(fact)))
     found = members[0].unionByName(members[1]).unionByName(members[2])

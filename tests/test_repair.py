@@ -27,6 +27,24 @@ def test_inferred_members_take_over_their_facts_once(spark, sf_small, scratch):
     assert before == {name: set(Warehouse(store)[name].collect()) for name in before}
 
 
+def test_only_facts_of_member_1_are_joined_to_new_members(spark, sf_small, scratch, monkeypatch):
+    published = {}
+    publish = TableStore.publish
+
+    def watched(self, name, df, *args, **kwargs):
+        published[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return publish(self, name, df, *args, **kwargs)
+
+    src = SourceTables(spark, sf_small)
+    wh = jobs.first_warehouse(spark, sf_small, tables=["fact_krs", "fact_kelulusan"])
+    monkeypatch.setattr(TableStore, "publish", watched)
+    repair.load_inferred_members(wh, src["krs"], src["nilai_mahasiswa"], TableStore(spark, scratch))
+    for name in ("fact_krs", "fact_kelulusan"):
+        kept, joined = published[name].split("Join LeftOuter", 1)
+        assert kept.lstrip().startswith("Union") and "sk_mahasiswa" in kept
+        assert "= 1)" in joined.split("Relation", 1)[0]
+
+
 def test_a_date_equal_to_a_change_takes_the_new_version(spark):
     day = dt.date
     versions = [(1, "Aktif", day(2016, 1, 1), day(2018, 1, 1), 0), (1, "Cuti", day(2018, 1, 1), day(9999, 12, 31), 1)]
