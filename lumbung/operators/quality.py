@@ -37,8 +37,12 @@ def table_row_counts(tables: Mapping[str, DataFrame], names: Sequence[str]) -> D
 
 
 def _repeated_or_null(df: DataFrame, column: str) -> DataFrame:
-    """Rows whose value is NULL or shared with another row (every row of a repeat counts)."""
-    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    """Rows whose value is NULL or shared with another row (every row of a repeat counts).
+
+    Values of a key hardly repeat, so they are dealt out before they are counted:
+    counting first would hold nearly every value of a task's input in memory.
+    """
+    counts = df.select(column).repartition(column).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
     bad = F.col(column).isNull() | (F.col("_n") > 1)
     return counts.agg(F.coalesce(F.sum(F.when(bad, F.col("_n"))), F.lit(0)).alias("pelanggaran"))
 
@@ -52,9 +56,14 @@ def _row_checks(df: DataFrame, not_null: Sequence[str], foreign: Sequence[Rule],
     rows = df
     counts = [F.sum(F.col(c).isNull().cast("int")).alias(f"nn_{i}") for i, c in enumerate(not_null)]
     for i, rule in enumerate(foreign):
-        keys = tables[rule.ref_table].select(F.col(rule.ref_column).cast("string").alias(f"_fk{i}")).distinct()
+        referred = tables[rule.ref_table]
+        # Values of one type are compared as they are, which takes less memory than text.
+        kind = df.schema[rule.column].dataType
+        kind = kind if kind == referred.schema[rule.ref_column].dataType else "string"
+        keys = referred.select(F.col(rule.ref_column).cast(kind).alias(f"_fk{i}"))
+        keys = keys.repartition(f"_fk{i}").distinct()
         keys = keys.withColumn(f"_fk{i}_hit", F.lit(True))
-        rows = rows.join(keys, F.col(rule.column).cast("string") == keys[f"_fk{i}"], "left")
+        rows = rows.join(keys, F.col(rule.column).cast(kind) == keys[f"_fk{i}"], "left")
         dangling = F.col(rule.column).isNotNull() & F.col(f"_fk{i}_hit").isNull()
         counts.append(F.sum(dangling.cast("int")).alias(f"fk_{i}"))
     agg = rows.agg(*counts)

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 from decimal import Decimal
 
 import pytest
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lumbung.functions import columns as C
 from lumbung.functions.rounding import guarded_percent, ratio_half_up, ratio_half_up_decimal
+from lumbung.operators import quality
 from lumbung.operators.dimensional import OPEN_END
 from lumbung.operators.keys import assign_surrogate_keys, lookup_surrogate
 from lumbung.operators.stats import fit_line, percent_rank_by_histogram
@@ -363,3 +365,11 @@ def test_load_timestamp_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", original)
     assert row["t"] == dt.datetime(2026, 1, 1, 8, 30)
+
+
+def test_key_values_are_dealt_out_before_they_are_counted(spark):
+    rows = spark.range(100).selectExpr("nullif(id % 98, 5) AS k")
+    counted = quality._repeated_or_null(rows, "k")
+    assert counted.first()[0] == 5
+    by_value = re.search(r"Exchange hashpartitioning\(k.*", counted._jdf.queryExecution().executedPlan().toString(), re.DOTALL)
+    assert "HashAggregate" not in by_value[0].split("Initial Plan")[0]
